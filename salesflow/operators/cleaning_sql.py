@@ -7,13 +7,13 @@ SQL over a view named `txn_lines`, and serve as test oracles.
 from salesflow.functions.text import WHITESPACE
 from salesflow.schema import DEFAULT_HEADER, SALES_COLUMNS
 
-_WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+WS_CHARS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 _INT = r"[+-]?[0-9](_?[0-9])*"
 _DEC = r"[+-]?([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?"
 _SPECIAL = r"(?i)[+-]?(nan|inf|infinity)"
 
 
-def _double(t: str) -> str:
+def double_sql(t: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({t}, '{_DEC}') THEN try_cast(replace({t}, '_', '') AS DOUBLE) "
         f"WHEN regexp_full_match({t}, '{_SPECIAL}') THEN CASE WHEN contains(lower({t}), 'nan') THEN 'nan'::DOUBLE "
@@ -25,15 +25,15 @@ def _long(t: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '{_INT}') THEN try_cast(replace({t}, '_', '') AS BIGINT) END"
 
 
-_STRIPPED = ",\n    ".join(f"trim(p[{i + 1}], {_WS}) AS {c}_t" for i, c in enumerate(SALES_COLUMNS))
+_STRIPPED = ",\n    ".join(f"trim(p[{i + 1}], {WS_CHARS_SQL}) AS {c}_t" for i, c in enumerate(SALES_COLUMNS))
 _STRINGS = [c for c in SALES_COLUMNS if c not in ("quantity", "unit_price", "discount", "rating")]
 _TYPED = ",\n    ".join(
     [f"CASE WHEN well_formed THEN {c}_t END AS {c}" for c in _STRINGS]
     + [
         f"CASE WHEN well_formed THEN {_long('quantity_t')} END AS quantity",
-        f"CASE WHEN well_formed THEN {_double('unit_price_t')} END AS unit_price",
-        f"CASE WHEN well_formed THEN CASE WHEN discount_t = '' THEN 0.0::DOUBLE ELSE {_double('discount_t')} END END AS discount",
-        f"CASE WHEN well_formed THEN {_double('rating_t')} END AS rating",
+        f"CASE WHEN well_formed THEN {double_sql('unit_price_t')} END AS unit_price",
+        f"CASE WHEN well_formed THEN CASE WHEN discount_t = '' THEN 0.0::DOUBLE ELSE {double_sql('discount_t')} END END AS discount",
+        f"CASE WHEN well_formed THEN {double_sql('rating_t')} END AS rating",
     ]
 )
 _REQUIRED = " AND ".join(f"length({c}) > 0" for c in _STRINGS)
@@ -133,7 +133,7 @@ FILTER_PENDING_SALES_SQL = f"SELECT * FROM ({CLEAN_SALES_SQL}) AS t WHERE order_
 
 def clean_records_sql(source: str) -> str:
     """Strict cleaning of a view `source` that already holds the 14 text columns."""
-    stripped = ",\n    ".join(f"trim(coalesce(CAST({c} AS VARCHAR), ''), {_WS}) AS {c}_t" for c in SALES_COLUMNS)
+    stripped = ",\n    ".join(f"trim(coalesce(CAST({c} AS VARCHAR), ''), {WS_CHARS_SQL}) AS {c}_t" for c in SALES_COLUMNS)
     return f"""
 WITH stripped AS (
   SELECT true AS well_formed, {stripped} FROM {source}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import cleaning, reports
+from salesflow.operators import catalog, cleaning, lenient, reports
 from salesflow.sources.lines import scan_sales_lines as _scan_lines
 from salesflow.sources.tables import read_table, spread
 
@@ -206,3 +206,68 @@ def report_additivity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_unique_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers and products per month."""
     return reports.approx_unique_counts(_cleaned(spark, tables_dir))
+
+
+# Lenient policy ------------------------------------------------------------
+
+def scan_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines read as quote-aware CSV records of 14 strings."""
+    return lenient.scan_sales_csv(_scan_lines(_lines(spark, tables_dir)))
+
+
+def lenient_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records kept by the lenient policy, with unrounded revenue."""
+    return lenient.lenient_sales(scan_sales_csv(spark, tables_dir))
+
+
+def lenient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record count and revenue under the lenient policy."""
+    return lenient.lenient_summary(lenient_sales(spark, tables_dir))
+
+
+def lenient_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five categories under the lenient policy."""
+    return lenient.lenient_top_categories(lenient_sales(spark, tables_dir))
+
+
+def lenient_top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five states under the lenient policy."""
+    return lenient.lenient_top_states(lenient_sales(spark, tables_dir))
+
+
+def lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lenient revenue report as ranked rows."""
+    return lenient.lenient_report(lenient_sales(spark, tables_dir))
+
+
+def lenient_vs_strict_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and revenue under both policies, side by side."""
+    return lenient.lenient_vs_strict_reconciliation(lenient_sales(spark, tables_dir),
+                                                   summary_statistics(spark, tables_dir))
+
+
+# Catalogue -----------------------------------------------------------------
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "catalog_payloads")
+
+
+def scan_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product listed in the landed catalogue responses."""
+    return catalog.scan_product_catalog(_payloads(spark, tables_dir))
+
+
+def normalize_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed products mapped to sales columns."""
+    return catalog.normalize_catalog(catalog.scan_product_catalog(_payloads(spark, tables_dir)))
+
+
+def latest_catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every catalogue product."""
+    return catalog.latest_catalog_products(normalize_catalog(spark, tables_dir))
+
+
+def api_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API sales whose price is not a catalogue price of their product."""
+    return catalog.api_price_check(read_table(spark, tables_dir, "api_txn_rows"),
+                                   normalize_catalog(spark, tables_dir))
