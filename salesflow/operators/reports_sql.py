@@ -152,3 +152,24 @@ SELECT breakdown, round(coalesce(t, 0), 2) AS breakdown_total, s.total AS summar
        round(round(coalesce(t, 0), 2) - s.total, 2) AS difference
 FROM b, s
 """
+
+_SIZE = "SELECT '{name}' AS {label}, (SELECT count(*) FROM ({sql}) AS x) AS row_count, {i} AS k"
+
+RUN_REPORTS_SQL = "SELECT report, row_count FROM (" + " UNION ALL ".join(
+    _SIZE.format(name=n, label="report", sql=q, i=i) for i, (n, q) in enumerate([
+        ("summary", SUMMARY_METRICS_SQL), ("by_category", REVENUE_BY_CATEGORY_SQL),
+        ("top_products", TOP_PRODUCTS_SQL), ("top_customers", TOP_CUSTOMERS_SQL),
+        ("by_city", REVENUE_BY_CITY_SQL), ("by_state", REVENUE_BY_STATE_SQL),
+        ("payment", PAYMENT_ANALYSIS_SQL), ("order_status", ORDER_STATUS_ANALYSIS_SQL),
+        ("monthly", MONTHLY_REVENUE_SQL), ("qty_by_product", QUANTITY_BY_PRODUCT_SQL),
+    ])) + ") AS t ORDER BY k"
+
+_TOP_STATES_15_SQL = f"SELECT * FROM ({REVENUE_BY_STATE_SQL}) AS t ORDER BY total_revenue DESC, state LIMIT 15"
+
+DASHBOARD_PANELS_SQL = "SELECT panel, row_count FROM (" + " UNION ALL ".join(
+    _SIZE.format(name=n, label="panel", sql=q, i=i) for i, (n, q) in enumerate([
+        ("metrics", SUMMARY_METRICS_SQL), ("by_category", REVENUE_BY_CATEGORY_SQL),
+        ("order_status", ORDER_STATUS_ANALYSIS_SQL), ("monthly", MONTHLY_REVENUE_SQL),
+        ("payment_share", PAYMENT_SHARE_SQL), ("top_products", TOP_PRODUCTS_SQL),
+        ("top_states", _TOP_STATES_15_SQL),
+    ])) + ") AS t ORDER BY k"

@@ -10,10 +10,14 @@ by job name and input folder, so a rerun overwrites its own earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.operators import catalog, cleaning, lenient, reports
+from salesflow.operators import catalog, cleaning, generate, lenient, reports
+from salesflow.plans import pipeline
+from salesflow.schema import DEFAULT_HEADER, SALES_SCHEMA
+from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines as _scan_lines
-from salesflow.sources.tables import read_table, spread
+from salesflow.sources.tables import job_dir, path_exists, read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,3 +275,146 @@ def api_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API sales whose price is not a catalogue price of their product."""
     return catalog.api_price_check(read_table(spark, tables_dir, "api_txn_rows"),
                                    normalize_catalog(spark, tables_dir))
+
+
+# Writers and end-to-end runs -------------------------------------------------
+
+def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned table as CSV (overwriting) and return it read back."""
+    path = job_dir(spark, "write_cleaned_csv", tables_dir)
+    csv_io.write_cleaned_csv(_cleaned(spark, tables_dir), path)
+    return csv_io.read_cleaned_csv(spark, path)
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the state revenue report under its name and return it read back by name."""
+    root = job_dir(spark, "write_report_csv", tables_dir)
+    csv_io.write_report_csv(revenue_by_state(spark, tables_dir), root, "by_state")
+    return csv_io.read_report_csv(spark, root, "by_state", pipeline.REPORT_SCHEMAS["by_state"])
+
+
+def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the API feed's records as raw sales lines and return the data lines read back."""
+    path = job_dir(spark, "write_raw_csv", tables_dir)
+    csv_io.write_raw_csv(read_table(spark, tables_dir, "api_txn_rows"), path)
+    return csv_io.read_raw_lines(spark, path).where(F.col("line") != F.lit(DEFAULT_HEADER))
+
+
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every rejected raw line to a quarantine table and return that table."""
+    path = job_dir(spark, "quarantine_rejected_lines", tables_dir)
+    cleaning.quarantine_rejected_lines(_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode landed catalogue responses, write the payload audit and the normalised table, return it."""
+    root = job_dir(spark, "ingest_catalog", tables_dir)
+    payloads = _payloads(spark, tables_dir)
+    catalog.catalog_payload_audit(payloads).write.mode("overwrite").parquet(f"{root}/audit")
+    catalog.ingest_catalog(payloads).write.mode("overwrite").parquet(f"{root}/catalog")
+    return spark.read.parquet(f"{root}/catalog")
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each of the ten standard reports, built from one shared cleaned table."""
+    return pipeline.report_sizes(spark, _cleaned(spark, tables_dir))
+
+
+def dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each dashboard panel, built from one shared cleaned table."""
+    return pipeline.panel_sizes(spark, _cleaned(spark, tables_dir))
+
+
+def run_sales_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run: clean the landed lines, write every report and the cleaned table, return the summary.
+
+    Raw lines are generated only when no landed txn_lines table exists.
+    """
+    out_dir = job_dir(spark, "run_sales_reporting", tables_dir)
+    raw_path = f"{tables_dir.rstrip('/')}/txn_lines.parquet"
+
+    def raw_lines() -> DataFrame:
+        if path_exists(spark, raw_path):
+            return _lines(spark, tables_dir)
+        return generate_raw_sales(spark, tables_dir).select(
+            F.lit("generated").alias("src_file"), "line_no", "line",
+            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("landed_at"))
+
+    return pipeline.run_sales_reporting(spark, raw_lines, out_dir)
+
+
+def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean deliveries in landing order over several restartable runs; return the merged table."""
+    store = job_dir(spark, "incremental_clean_by_landing", tables_dir)
+    lines = read_table(spark, tables_dir, "txn_lines")
+    pending = lines.select("landed_at").distinct().count()
+    per_run = max(1, -(-pending // 3))
+    return pipeline.incremental_clean_by_landing(spark, spread(lines), store, per_run)
+
+
+# Generation ----------------------------------------------------------------------
+
+SEED = 42
+
+
+def _volume(spark: SparkSession, tables_dir: str, table: str) -> int:
+    """Rows in a landed table: generated test data is sized like the real feed."""
+    return read_table(spark, tables_dir, table).count()
+
+
+def _lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "product_list"), read_table(spark, tables_dir, "places")
+
+
+def generate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales drawn from the product and place lists, as many as the landed raw lines."""
+    products, places = _lists(spark, tables_dir)
+    n = _volume(spark, tables_dir, "txn_lines")
+    return generate.generate_sales(spark, products, places, n, SEED).drop("_i")
+
+
+def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated sales with missing values, invalid values and duplicates injected."""
+    products, places = _lists(spark, tables_dir)
+    n = _volume(spark, tables_dir, "txn_lines")
+    clean = generate.generate_sales(spark, products, places, n, SEED)
+    dirty = generate.inject_defects(clean, SEED)
+    return dirty.orderBy("_order", "_i", "_copy").select(*generate.SALES_COLUMNS)
+
+
+def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sales lines with defects, written once with a header; returns the numbered lines.
+
+    The dataset is written only when it does not exist yet.
+    """
+    path = job_dir(spark, "generate_raw_sales", tables_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        products, places = _lists(spark, tables_dir)
+        n = _volume(spark, tables_dir, "txn_lines")
+        dirty = generate.inject_defects(generate.generate_sales(spark, products, places, n, SEED), SEED)
+        generate.raw_sales_lines(dirty).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def generated_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaning counts over a generated dirty raw file."""
+    lines = generate_raw_sales(spark, tables_dir)
+    return cleaning.cleaning_audit(spread(lines))
+
+
+def catalog_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales drawn around the latest catalogue products, as many as the API feed holds."""
+    latest = latest_catalog_products(spark, tables_dir)
+    places = read_table(spark, tables_dir, "places")
+    n = _volume(spark, tables_dir, "api_txn_rows")
+    return generate.catalog_to_sales(spark, latest, places, n, SEED)
+
+
+def api_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue-based sales landed as a CSV with a header (once); returns the file read back."""
+    path = job_dir(spark, "api_ingestion", tables_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows = catalog_to_sales(spark, tables_dir)
+        csv_io.write_csv(rows, path)
+    return csv_io.read_csv(spark, path, SALES_SCHEMA)

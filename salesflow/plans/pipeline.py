@@ -1,0 +1,235 @@
+"""End-to-end plans: the ten standard reports, the dashboard panels, the full
+reporting run, and incremental cleaning as files land.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesflow.operators import cleaning, reports
+from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SALES_COLUMNS
+from salesflow.sources.csv_io import read_report_csv, write_cleaned_csv, write_report_csv
+from salesflow.sources.tables import list_dir, path_exists
+
+# Names of the ten standard reports, in the order they are produced.
+REPORT_NAMES = [
+    "summary", "by_category", "top_products", "top_customers", "by_city",
+    "by_state", "payment", "order_status", "monthly", "qty_by_product",
+]
+
+# Tables of the sales dashboard, in display order.
+PANEL_NAMES = ["metrics", "by_category", "order_status", "monthly", "payment_share", "top_products", "top_states"]
+
+_D, _S, _L = T.DoubleType(), T.StringType(), T.LongType()
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# Declared schemas of the written reports, for reading them back by name.
+REPORT_SCHEMAS = {
+    "summary": _schema(("metric", _S), ("value", _D)),
+    "by_category": _schema(("category", _S), ("total_revenue", _D)),
+    "top_products": _schema(("rank", _L), ("product_name", _S), ("total_revenue", _D)),
+    "top_customers": _schema(("rank", _L), ("customer_id", _S), ("total_spend", _D)),
+    "by_city": _schema(("city", _S), ("total_revenue", _D)),
+    "by_state": _schema(("state", _S), ("total_revenue", _D)),
+    "payment": _schema(("payment_method", _S), ("transaction_count", _L), ("total_revenue", _D),
+                       ("avg_transaction_value", _D)),
+    "order_status": _schema(("order_status", _S), ("total_revenue", _D), ("transaction_count", _L)),
+    "monthly": _schema(("year_month", _S), ("total_revenue", _D), ("transaction_count", _L)),
+    "qty_by_product": _schema(("product_name", _S), ("total_quantity", _L)),
+}
+
+
+def run_reports(cleaned: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
+    """The ten standard reports over one cleaned table, as lazy DataFrames.
+
+    The caller persists `cleaned` when it will evaluate several reports.
+    """
+    return {
+        "summary": reports.summary_metrics(reports.summary_statistics(cleaned)),
+        "by_category": reports.revenue_by_category(cleaned),
+        "top_products": reports.top_products(cleaned, top_n),
+        "top_customers": reports.top_customers(cleaned, top_n),
+        "by_city": reports.revenue_by_city(cleaned),
+        "by_state": reports.revenue_by_state(cleaned),
+        "payment": reports.payment_analysis(cleaned),
+        "order_status": reports.order_status_analysis(cleaned),
+        "monthly": reports.monthly_revenue(cleaned),
+        "qty_by_product": reports.quantity_by_product(cleaned),
+    }
+
+
+def dashboard_panels(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Every table the sales dashboard shows, from one cleaned table."""
+    by_state = reports.revenue_by_state(cleaned)
+    return {
+        "metrics": reports.summary_metrics(reports.summary_statistics(cleaned)),
+        "by_category": reports.revenue_by_category(cleaned),
+        "order_status": reports.order_status_analysis(cleaned),
+        "monthly": reports.monthly_revenue(cleaned),
+        "payment_share": reports.payment_share(reports.payment_analysis(cleaned)),
+        "top_products": reports.top_products(cleaned, 10),
+        "top_states": reports.top_states(by_state, 15),
+    }
+
+
+def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """Row count of every table, as (label, row_count) rows in the given order.
+
+    All counts run as one Spark job over a union, so the shared input is
+    computed once and its shuffle output reused by every branch.
+    """
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+             .select(F.lit(i).alias("_i"), F.lit(name).alias(label), "row_count")
+             for i, (name, df) in enumerate(tables.items())]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = union.collect()
+    ordered = sorted(rows, key=lambda r: r["_i"])
+    schema = _schema((label, _S), ("row_count", _L))
+    return spark.createDataFrame([(r[label], r["row_count"]) for r in ordered], schema)
+
+
+def report_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
+    """Clean once, build the ten reports from the shared table, and report each one's size."""
+    shared = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return table_sizes(spark, run_reports(shared), "report")
+    finally:
+        shared.unpersist()
+
+
+def panel_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
+    """Build the seven dashboard panels from one shared cleaned table and report each one's size."""
+    shared = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return table_sizes(spark, dashboard_panels(shared), "panel")
+    finally:
+        shared.unpersist()
+
+
+def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame], out_dir: str) -> DataFrame:
+    """Clean raw lines, write the ten reports and the cleaned table, return the summary read back.
+
+    `raw_lines` supplies the txn_lines-shaped input (generating it first
+    when none exists is the caller's choice). Reports go to
+    `out_dir/reports/<name>`, the cleaned table to `out_dir/cleaned`; every
+    output is overwritten. The shared cleaned table is released at the end,
+    also on failure.
+    """
+    cleaned = cleaning.clean_sales(raw_lines()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, report in run_reports(cleaned).items():
+            write_report_csv(report, f"{out_dir}/reports", name)
+        write_cleaned_csv(cleaned, f"{out_dir}/cleaned")
+    finally:
+        cleaned.unpersist()
+    return read_report_csv(spark, f"{out_dir}/reports", "summary", REPORT_SCHEMAS["summary"])
+
+
+# Incremental cleaning by delivery -----------------------------------------
+
+_COMMIT_SCHEMA = _schema(("seq", _L), ("mark", T.TimestampNTZType()), ("run", _S))
+
+
+def _commits(spark: SparkSession, store_dir: str) -> list:
+    path = f"{store_dir}/commits"
+    if not list_dir(spark, path):
+        return []
+    return sorted(spark.read.schema(_COMMIT_SCHEMA).parquet(path).collect(), key=lambda r: r["seq"])
+
+
+def _store_schema() -> T.StructType:
+    return T.StructType(CLEANED_SCHEMA.fields + [T.StructField("year_month", _S), T.StructField("run", _S)])
+
+
+def _stored(spark: SparkSession, store_dir: str, runs: list[str]) -> DataFrame:
+    """Rows of the committed runs; folders of runs never committed are skipped by partition pruning."""
+    return (spark.read.schema(_store_schema()).option("basePath", f"{store_dir}/rows")
+            .parquet(f"{store_dir}/rows").where(F.col("run").isin(runs)))
+
+
+def read_incremental_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The cleaned table as of the last commit."""
+    runs = [r["run"] for r in _commits(spark, store_dir)]
+    if not runs:
+        return spark.createDataFrame([], CLEANED_SCHEMA)
+    return _stored(spark, store_dir, runs).select(*CLEANED_COLUMNS)
+
+
+def incremental_clean_step(spark: SparkSession, txn_lines: DataFrame, store_dir: str,
+                           max_deliveries: int | None = None) -> int:
+    """Clean the next deliveries after the last committed one and merge them in.
+
+    A delivery is the set of txn_lines rows sharing a landed_at. Up to
+    `max_deliveries` pending deliveries (all when None) are cleaned, rows
+    already in the table are removed with an anti-join restricted to the
+    months the new rows touch (the stored rows are partitioned by month),
+    and the new rows are appended under a fresh run id. Only then is a
+    commit record appended that names the run and the new delivery mark
+    together; a stop before that leaves rows of an uncommitted run that
+    readers skip, and the next run redoes the same deliveries. Returns the
+    number of deliveries committed (0 when caught up).
+    """
+    commits = _commits(spark, store_dir)
+    mark = commits[-1]["mark"] if commits else None
+    runs = [r["run"] for r in commits]
+    pending = txn_lines.select("landed_at").distinct()
+    if mark is not None:
+        pending = pending.where(F.col("landed_at") > F.lit(mark))
+    pending = pending.orderBy("landed_at")
+    if max_deliveries is not None:
+        pending = pending.limit(max_deliveries)
+    times = [r["landed_at"] for r in pending.collect()]
+    if not times:
+        return 0
+    upper = times[-1]
+    batch = txn_lines.where(F.col("landed_at") <= F.lit(upper))
+    if mark is not None:
+        batch = batch.where(F.col("landed_at") > F.lit(mark))
+    fresh = cleaning.clean_sales(batch).withColumn("year_month", reports.year_month(F.col("date")))
+    run = uuid.uuid4().hex
+    if runs:
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        months = [r["year_month"] for r in fresh.select("year_month").distinct().collect()]
+        existing = _stored(spark, store_dir, runs).where(F.col("year_month").isin(months))
+        same = [fresh[c].eqNullSafe(existing[c]) for c in SALES_COLUMNS + ["year_month"]]
+        cond = same[0]
+        for s in same[1:]:
+            cond = cond & s
+        new_rows = fresh.join(existing, cond, "left_anti")
+    else:
+        new_rows = fresh
+    try:
+        (new_rows.withColumn("run", F.lit(run))
+         .write.mode("append").partitionBy("year_month", "run").parquet(f"{store_dir}/rows"))
+    finally:
+        if runs:
+            fresh.unpersist()
+    seq = (commits[-1]["seq"] + 1) if commits else 0
+    record = spark.createDataFrame([(seq, upper, run)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
+    return len(times)
+
+
+def incremental_clean_by_landing(spark: SparkSession, txn_lines: DataFrame, store_dir: str,
+                                 deliveries_per_run: int | None = None) -> DataFrame:
+    """Process every pending delivery in runs of `deliveries_per_run`, then return the table."""
+    while incremental_clean_step(spark, txn_lines, store_dir, deliveries_per_run):
+        pass
+    return read_incremental_table(spark, store_dir)
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset exists at `path`."""
+    return path_exists(spark, path)
