@@ -1,17 +1,20 @@
 """Number parsing and rounding that agree with Python's int, float and round.
 
 Spark's casts accept forms Python rejects ('1.5d', '0x1p3') and reject forms
-Python accepts ('1_000'), so every cast is guarded by a pattern first.
-Python's round() works on the exact binary value of a double with ties to
-even; Spark's round() and bround() do not, but format_number with a plain
-pattern does (java.text.DecimalFormat, HALF_EVEN on the exact value).
+Python accepts ('1_000'), so every cast is guarded first. Python's round()
+works on the exact binary value of a double with ties to even; Spark's
+round() and bround() do not, but format_number with a plain pattern does
+(java.text.DecimalFormat, HALF_EVEN on the exact value).
+
+Each function takes a Spark SQL expression (a column name is the simplest)
+and is built as one SQL expression, so a wide parsing projection costs a
+handful of calls to the JVM rather than thousands. The `*_sql` variants
+return the SQL text for composing larger expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.schema import MONEY
-
 # Optional sign, then ASCII digits with single underscores between digits.
 INTEGER_PATTERN = r"^[+-]?[0-9](_?[0-9])*$"
 
@@ -26,20 +29,25 @@ DECIMAL_PATTERN = (
 SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
 
 
-def parse_long(text: Column) -> Column:
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_long_sql(x: str) -> str:
     """Text to bigint: sign and ASCII digits within 64 bits, else null.
 
     Plain signed digits go straight to the cast; only text holding
     underscores is checked against the full pattern.
     """
-    plain = F.length(F.translate(text, "0123456789+-", "")) == 0
     return (
-        F.when(plain, text.try_cast("bigint"))
-        .when(F.contains(text, F.lit("_")) & text.rlike(INTEGER_PATTERN), F.replace(text, F.lit("_"), F.lit("")).try_cast("bigint"))
+        f"CASE WHEN length(translate({x}, '0123456789+-', '')) = 0 THEN try_cast({x} AS BIGINT) "
+        f"WHEN contains({x}, '_') AND {x} RLIKE {_lit(INTEGER_PATTERN)} "
+        f"THEN try_cast(replace({x}, '_', '') AS BIGINT) END"
     )
 
 
-def parse_double(text: Column) -> Column:
+def parse_double_sql(x: str) -> str:
     """Text to double as Python's float() reads it, else null.
 
     Accepts decimal and exponent notation and nan, inf or infinity in any
@@ -49,37 +57,48 @@ def parse_double(text: Column) -> Column:
     patterns are evaluated only for the rare text with underscores or
     letters.
     """
-    plain = F.length(F.translate(text, "0123456789.eE+-", "")) == 0
-    special = (
-        F.when(F.contains(F.lower(text), F.lit("nan")), F.lit(float("nan")))
-        .when(F.startswith(text, F.lit("-")), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
     return (
-        F.when(plain, text.try_cast("double"))
-        .when(F.contains(text, F.lit("_")) & text.rlike(DECIMAL_PATTERN), F.replace(text, F.lit("_"), F.lit("")).try_cast("double"))
-        .when(text.rlike(SPECIAL_PATTERN), special)
+        f"CASE WHEN length(translate({x}, '0123456789.eE+-', '')) = 0 THEN try_cast({x} AS DOUBLE) "
+        f"WHEN contains({x}, '_') AND {x} RLIKE {_lit(DECIMAL_PATTERN)} "
+        f"THEN try_cast(replace({x}, '_', '') AS DOUBLE) "
+        f"WHEN {x} RLIKE {_lit(SPECIAL_PATTERN)} THEN CASE WHEN contains(lower({x}), 'nan') THEN double('NaN') "
+        f"WHEN startswith({x}, '-') THEN double('-Infinity') ELSE double('Infinity') END END"
     )
 
 
-def round_half_even(x: Column, digits: int) -> Column:
-    """Round a double to `digits` decimals from its exact binary value, ties to even.
+def _finite_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('Infinity'))"
 
-    Gives what Python's round(x, digits) gives. Null, NaN and infinities give null.
+
+def money_sql(x: str) -> str:
+    """A double amount rounded to cents as decimal(18,2), exactly as round(x, 2).
+
+    Null when the amount is null, not finite, or does not fit decimal(18,2).
     """
+    return f"CASE WHEN {_finite_sql(x)} THEN try_cast(format_number({x}, '0.00') AS DECIMAL(18,2)) END"
+
+
+def round_half_even_sql(x: str, digits: int) -> str:
+    """A double rounded to `digits` decimals from its exact binary value, ties to even."""
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, _format(x, pattern).try_cast("double"))
+    return f"CASE WHEN {_finite_sql(x)} THEN try_cast(format_number({x}, '{pattern}') AS DOUBLE) END"
 
 
-def _format(x: Column, pattern: str) -> Column:
-    return F.call_function("format_number", x, F.lit(pattern))
+def parse_long(x: str) -> Column:
+    """Column form of `parse_long_sql` over the SQL expression `x`."""
+    return F.expr(parse_long_sql(x))
 
 
-def money(x: Column) -> Column:
-    """A double amount rounded to cents as decimal(18,2), exactly as round(x, 2).
+def parse_double(x: str) -> Column:
+    """Column form of `parse_double_sql` over the SQL expression `x`."""
+    return F.expr(parse_double_sql(x))
 
-    Null when the amount is null, not finite, or does not fit decimal(18,2).
-    """
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, _format(x, "0.00").try_cast(MONEY))
+
+def money(x: str) -> Column:
+    """Column form of `money_sql` over the SQL expression `x`."""
+    return F.expr(money_sql(x))
+
+
+def round_half_even(x: str, digits: int) -> Column:
+    """Column form of `round_half_even_sql`: what Python's round(x, digits) gives; null when not finite."""
+    return F.expr(round_half_even_sql(x, digits))

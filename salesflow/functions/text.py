@@ -1,4 +1,4 @@
-"""Text expressions."""
+"""Text expressions, taking and giving Spark SQL expressions like `numbers`."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,21 +15,38 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_WS_LITERAL = "'" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "'"
 
-def strip(col: Column) -> Column:
+
+def col_sql(name: str) -> str:
+    """A column name quoted for use in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_sql(x: str) -> str:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.btrim(col, F.lit(WHITESPACE))
+    return f"btrim({x}, {_WS_LITERAL})"
+
 
+def strip(x: str) -> Column:
+    """Column form of `strip_sql`."""
+    return F.expr(strip_sql(x))
 
-def title_case(col: Column) -> Column:
+
+def title_case_sql(x: str) -> str:
     """Upper-case the first letter of every run of letters, lower-case the rest.
 
     Any non-letter ends a run, so 'home-decoration' becomes 'Home-Decoration'
     and 'x2y' becomes 'X2Y' (Spark's initcap only starts words after spaces).
     """
-    runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    runs = f"regexp_extract_all({x}, '(\\\\p{{L}}+|\\\\P{{L}}+)', 1)"
+    cased = f"transform({runs}, r -> concat(upper(substring(r, 1, 1)), lower(substring(r, 2))))"
+    return f"CASE WHEN {x} IS NOT NULL THEN array_join({cased}, '') END"
+
+
+def title_case(x: str) -> Column:
+    """Column form of `title_case_sql`."""
+    return F.expr(title_case_sql(x))
 
 
 def pad_id(prefix: str, col: Column, width: int) -> Column:

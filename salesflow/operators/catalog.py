@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.numbers import parse_double, round_half_even
-from salesflow.functions.text import pad_id, strip, title_case
+from salesflow.functions.numbers import parse_double_sql, round_half_even
+from salesflow.functions.text import pad_id, strip_sql, title_case
 from salesflow.schema import CATALOG_BODY
 
 CATALOG_COLUMNS = ["product_id", "product_name", "category", "unit_price", "rating", "fetched_at"]
@@ -55,8 +55,8 @@ def normalize_catalog(products: DataFrame) -> DataFrame:
         "payload_id", "fetched_at",
         F.when(F.col("id").isNotNull(), pad_id("P", F.col("id"), 4)).alias("product_id"),
         F.replace(F.col("title"), F.lit(","), F.lit("")).alias("product_name"),
-        title_case(F.col("category")).alias("category"),
-        round_half_even(F.col("price"), 2).alias("unit_price"),
+        title_case("category").alias("category"),
+        round_half_even("price", 2).alias("unit_price"),
         F.col("rating"),
     )
 
@@ -122,12 +122,12 @@ def api_price_check(api_rows: DataFrame, normalized: DataFrame) -> DataFrame:
     anti-join, so the join sees one row per distinct price, not per sale.
     Prices are compared rounded to cents.
     """
-    price = parse_double(strip(F.coalesce(F.col("unit_price"), F.lit(""))))
+    price = F.expr(parse_double_sql(strip_sql("coalesce(unit_price, '')")))
     sales = (api_rows.select(F.col("product_id"), F.abs(price).alias("abs_price"))
              .where(~F.isnan("abs_price") & (F.col("abs_price") != F.lit(float("inf")))))
     counted = sales.groupBy("product_id", "abs_price").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    counted = counted.withColumn("_cents", round_half_even(F.col("abs_price"), 2))
+    counted = counted.withColumn("_cents", round_half_even("abs_price", 2))
     listed = (normalized.where(F.col("unit_price").isNotNull() & F.col("product_id").isNotNull())
-              .select("product_id", round_half_even(F.col("unit_price"), 2).alias("_cents")).distinct())
+              .select("product_id", round_half_even("unit_price", 2).alias("_cents")).distinct())
     missing = counted.join(listed, on=["product_id", "_cents"], how="left_anti")
     return missing.select("product_id", "abs_price", "row_count")

@@ -20,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.numbers import money, parse_double, parse_long
-from salesflow.functions.text import strip
+from salesflow.functions.numbers import money_sql, parse_double_sql, parse_long_sql
+from salesflow.functions.text import col_sql, strip_sql
 from salesflow.schema import (
     CLEANED_COLUMNS,
     COMPLETED_STATUSES,
@@ -34,51 +34,60 @@ from salesflow.sources.lines import sales_lines
 _REVENUE = "_revenue"
 
 
-def revenue_of(quantity: Column, unit_price: Column, discount: Column) -> Column:
-    """quantity × unit_price × (1 − discount) in doubles, in that order, rounded to cents."""
-    return money((quantity * unit_price) * (F.lit(1.0) - discount))
+# Revenue of a typed record: quantity × unit_price × (1 − discount) in doubles,
+# in that order, rounded to cents.
+REVENUE_SQL = money_sql("(`quantity` * `unit_price`) * (1.0D - `discount`)")
 
 
-def typed_fields(text: dict[str, Column]) -> list[Column]:
-    """The 14 typed columns (and hidden revenue) from 14 raw text fields.
+def revenue_of() -> Column:
+    """Revenue of the typed `quantity`, `unit_price` and `discount` columns, as decimal(18,2)."""
+    return F.expr(REVENUE_SQL)
 
-    Text is stripped of white space; quantity is a 64-bit integer; price,
-    discount and rating are doubles read as Python reads them. A blank
-    discount is 0.0; a blank or unreadable rating is null. The expressions
-    are unconditional so that Spark evaluates each shared part once per row;
-    callers mask malformed records afterwards.
+
+def typed_records(df: DataFrame, text: dict[str, str], keep: Sequence[str]) -> DataFrame:
+    """The 14 typed columns, well_formed and hidden revenue from 14 raw text fields.
+
+    `text` maps each column to a SQL expression giving its raw text. Text is
+    stripped of white space; quantity is a 64-bit integer; price, discount
+    and rating are doubles read as Python reads them. A blank discount is
+    0.0; a blank or unreadable rating is null. Each stage is its own
+    projection over the previous one's columns, so every stripped field and
+    typed number is computed once per row; the values are not masked here,
+    so callers check well_formed.
     """
-    s = {c: strip(text[c]) for c in SALES_COLUMNS}
-    quantity = parse_long(s["quantity"])
-    unit_price = parse_double(s["unit_price"])
-    discount = F.when(s["discount"] == F.lit(""), F.lit(0.0)).otherwise(parse_double(s["discount"]))
-    rating = parse_double(s["rating"])
-    typed = {**s, "quantity": quantity, "unit_price": unit_price, "discount": discount, "rating": rating}
-    cols = [typed[c].alias(c) for c in SALES_COLUMNS]
-    cols.append(revenue_of(quantity, unit_price, discount).alias(_REVENUE))
-    return cols
+    kept = [col_sql(c) for c in keep]
+    stripped = df.selectExpr(*kept, "well_formed",
+                             *[f"{strip_sql(text[c])} AS {col_sql(c)}" for c in SALES_COLUMNS])
+    d = col_sql("discount")
+    numbers = {
+        "quantity": parse_long_sql(col_sql("quantity")),
+        "unit_price": parse_double_sql(col_sql("unit_price")),
+        "discount": f"CASE WHEN {d} = '' THEN 0.0D ELSE {parse_double_sql(d)} END",
+        "rating": parse_double_sql(col_sql("rating")),
+    }
+    typed = stripped.selectExpr(*kept, "well_formed",
+                                *[f"{numbers.get(c, col_sql(c))} AS {col_sql(c)}" for c in SALES_COLUMNS])
+    return _barrier(typed.selectExpr("*", f"{REVENUE_SQL} AS {_REVENUE}"), keep)
 
 
 def _parse(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split and type each line once; carries `keep` columns and hidden revenue.
 
     The split sits in a generator and the typed record is passed through a
-    second one, so each line is split once and each field typed once in a
-    single projection (where common subexpressions are shared), and the
-    validation filter above cannot be pushed down into the parsing.
+    second one, so each line is split once and each field typed once, and
+    the validation filter above cannot be pushed down into the parsing.
     """
-    split = lines.select(*keep, F.explode(F.array(F.split("value", ",", -1))).alias("_parts"))
-    parts = F.col("_parts")
-    well_formed = F.size(parts) == F.lit(len(SALES_COLUMNS))
-    text = {c: F.get(parts, i) for i, c in enumerate(SALES_COLUMNS)}
-    typed = split.select(*keep, well_formed.alias("well_formed"), *typed_fields(text))
-    return _barrier(typed, keep)
+    kept = [col_sql(c) for c in keep]
+    split = lines.selectExpr(*kept, "explode(array(split(value, ',', -1))) AS _parts")
+    split = split.selectExpr(*kept, "_parts", f"size(_parts) = {len(SALES_COLUMNS)} AS well_formed")
+    text = {c: f"get(_parts, {i})" for i, c in enumerate(SALES_COLUMNS)}
+    return typed_records(split, text, keep)
 
 
 def _barrier(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Pass typed rows through a one-element generator that filters cannot cross."""
-    fields = [c for c in df.columns if c not in keep]
-    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+    fields = ", ".join(col_sql(c) for c in df.columns if c not in keep)
+    return df.selectExpr(*[col_sql(c) for c in keep], f"inline(array(struct({fields})))")
 
 
 def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,34 +101,28 @@ def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select(*keep, "well_formed", *masked)
 
 
-def is_valid(required: Sequence[str] = REQUIRED_COLUMNS, revenue: Column | None = None) -> Column:
+def is_valid(required: Sequence[str] = REQUIRED_COLUMNS, revenue_column: bool = False) -> Column:
     """The validation rule as a boolean column over parsed sales.
 
     Kept: well formed; every `required` text non-empty; quantity >= 1;
     unit_price finite and > 0; discount in [0, 1]; rating null or in [1, 5];
     revenue fits decimal(18,2). NaN fails every range test. Never null.
     """
-    q, p, d, r = F.col("quantity"), F.col("unit_price"), F.col("discount"), F.col("rating")
-    if revenue is None:
-        revenue = revenue_of(q, p, d)
-    rules = [F.col("well_formed")]
-    rules += [F.length(F.col(c)) > 0 for c in required]
+    revenue_text = col_sql(_REVENUE) if revenue_column else f"({REVENUE_SQL})"
+    rules = ["`well_formed`"]
+    rules += [f"length({col_sql(c)}) > 0" for c in required]
     rules += [
-        q >= 1,
-        ~F.isnan(p) & (p > 0) & (p < F.lit(float("inf"))),
-        ~F.isnan(d) & (d >= 0) & (d <= 1),
-        r.isNull() | (~F.isnan(r) & (r >= 1) & (r <= 5)),
-        revenue.isNotNull(),
+        "`quantity` >= 1",
+        "NOT isnan(`unit_price`) AND `unit_price` > 0 AND `unit_price` < double('Infinity')",
+        "NOT isnan(`discount`) AND `discount` >= 0 AND `discount` <= 1",
+        "(`rating` IS NULL OR (NOT isnan(`rating`) AND `rating` >= 1 AND `rating` <= 5))",
+        f"{revenue_text} IS NOT NULL",
     ]
-    cond = rules[0]
-    for rule in rules[1:]:
-        cond = cond & rule
-    return F.coalesce(cond, F.lit(False))
+    return F.expr(f"coalesce({' AND '.join(rules)}, false)")
 
 
 def _valid(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
-    revenue = F.col(_REVENUE) if _REVENUE in parsed.columns else None
-    return parsed.where(is_valid(required, revenue))
+    return parsed.where(is_valid(required, _REVENUE in parsed.columns))
 
 
 def validate_sales(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -138,14 +141,14 @@ def dedup_sales(valid: DataFrame) -> DataFrame:
 
 def with_revenue(valid: DataFrame) -> DataFrame:
     """Add `revenue` = quantity × unit_price × (1 − discount), rounded to cents."""
-    return valid.withColumn("revenue", revenue_of(F.col("quantity"), F.col("unit_price"), F.col("discount")))
+    return valid.withColumn("revenue", revenue_of())
 
 
 def clean_parsed(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Validate, deduplicate and add revenue to already parsed sales."""
     valid = _valid(parsed, required)
     if _REVENUE not in valid.columns:
-        valid = valid.withColumn(_REVENUE, revenue_of(F.col("quantity"), F.col("unit_price"), F.col("discount")))
+        valid = valid.withColumn(_REVENUE, revenue_of())
     return valid.dropDuplicates(SALES_COLUMNS).select(*SALES_COLUMNS, F.col(_REVENUE).alias("revenue"))
 
 
@@ -172,9 +175,9 @@ def clean_records(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     A null field counts as blank. Fields are stripped and typed as raw lines
     are, then validated, deduplicated and given revenue.
     """
-    text = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SALES_COLUMNS}
-    typed = records.select(F.lit(True).alias("well_formed"), *typed_fields(text))
-    return clean_parsed(_barrier(typed, ()), required)
+    text = {c: f"coalesce(CAST({col_sql(c)} AS STRING), '')" for c in SALES_COLUMNS}
+    flagged = records.select("*", F.lit(True).alias("well_formed"))
+    return clean_parsed(typed_records(flagged, text, ()), required)
 
 
 def cleaning_audit(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
@@ -185,7 +188,7 @@ def cleaning_audit(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
     malformed lines included), duplicate_rows (valid − final) and final_rows.
     """
     parsed = _parse(sales_lines(txn_lines, header, keep=False))
-    flagged = parsed.select(is_valid(required, F.col(_REVENUE)).alias("_valid"), *SALES_COLUMNS)
+    flagged = parsed.select(is_valid(required, True).alias("_valid"), *SALES_COLUMNS)
     groups = flagged.groupBy("_valid", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     totals = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("raw_lines"),
@@ -217,7 +220,7 @@ def cleaning_audit_by_file(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
     parsed = _parse(lines, keep=["src_file", "landed_at", "_is_line"])
     flagged = parsed.select(
         "src_file", "landed_at", "_is_line",
-        (F.col("_is_line") & is_valid(required, F.col(_REVENUE))).alias("_valid"),
+        (F.col("_is_line") & is_valid(required, True)).alias("_valid"),
     )
     per_delivery = flagged.groupBy("src_file", "landed_at").agg(
         F.count_if("_is_line").alias("raw_lines"),
@@ -246,7 +249,7 @@ def quarantine_rejected_lines(txn_lines: DataFrame, header: str = DEFAULT_HEADER
     """
     keep = ["src_file", "line_no", "landed_at", "line"]
     parsed = _parse(sales_lines(txn_lines, header, keep=True), keep=keep)
-    rejected = parsed.where(~is_valid(required, F.col(_REVENUE)))
+    rejected = parsed.where(~is_valid(required, True))
     reason = F.when(F.col("well_formed"), F.lit("invalid")).otherwise(F.lit("malformed"))
     return rejected.select(*keep, reason.alias("reason"))
 

@@ -207,7 +207,7 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
         F.date_format(F.date_sub(F.lit(end_date), pick(seed, key, "date", 365).cast("int")), "yyyy-MM-dd").alias("date"),
         F.concat(F.lit("C"), (pick(seed, key, "customer", 9000) + 1000).cast("string")).alias("customer_id"),
         (pick(seed, key, "quantity", 5) + 1).alias("quantity"),
-        round_half_even(uniform(seed, key, "discount") * F.lit(0.3), 2).alias("discount"),
+        (uniform(seed, key, "discount") * F.lit(0.3)).alias("_u_discount"),
         _choose(API_PAYMENT_METHODS, pick(seed, key, "payment", len(API_PAYMENT_METHODS))).alias("payment_method"),
         _choose(API_ORDER_STATUSES, pick(seed, key, "status", len(API_ORDER_STATUSES))).alias("order_status"),
     )
@@ -222,7 +222,7 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
         F.when(F.col("_blank_category"), F.lit("")).otherwise(F.col("category")).alias("category"),
         F.col("quantity").cast("bigint"),
         F.when(F.col("_negate"), -F.col("unit_price")).otherwise(F.col("unit_price")).alias("unit_price"),
-        F.col("discount").cast("double"), "payment_method", "city", "state", "order_status",
+        round_half_even("_u_discount", 2).alias("discount"), "payment_method", "city", "state", "order_status",
         F.col("rating").cast("double"),
     )
 

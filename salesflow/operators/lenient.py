@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.numbers import parse_double, round_half_even
-from salesflow.functions.text import strip
+from salesflow.functions.numbers import parse_double_sql, round_half_even
+from salesflow.functions.text import col_sql, strip_sql
 from salesflow.schema import SALES_COLUMNS
 
 _TEXT_DDL = ", ".join(f"{c} STRING" for c in SALES_COLUMNS)
@@ -49,9 +49,9 @@ def lenient_sales(records: DataFrame) -> DataFrame:
 
     A blank discount counts as 0; a non-blank one must read as a finite number.
     """
-    q = parse_double(strip(F.col("quantity")))
-    p = parse_double(strip(F.col("unit_price")))
-    d = F.when(F.col("discount") == F.lit(""), F.lit(0.0)).otherwise(parse_double(strip(F.col("discount"))))
+    q = F.expr(parse_double_sql(strip_sql(col_sql("quantity"))))
+    p = F.expr(parse_double_sql(strip_sql(col_sql("unit_price"))))
+    d = F.expr(f"CASE WHEN discount = '' THEN 0.0D ELSE {parse_double_sql(strip_sql(col_sql('discount')))} END")
     typed = records.select(*SALES_COLUMNS, q.alias("_q"), p.alias("_p"), d.alias("_d"))
     typed = typed.select(F.inline(F.array(F.struct(*typed.columns))))
     keep = (
@@ -67,7 +67,7 @@ def lenient_summary(lenient: DataFrame) -> DataFrame:
     agg = lenient.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"))
     return agg.select(
         F.col("n").cast("bigint").alias("row_count"),
-        F.coalesce(round_half_even(F.col("rev"), 2), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(round_half_even("rev", 2), F.lit(0.0)).alias("total_revenue"),
     )
 
 
@@ -102,7 +102,7 @@ def lenient_report(lenient: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.orderBy(F.desc("total_revenue"), key)).cast("bigint")
         parts.append(top.select(
             F.lit(section).alias("section"), rank.alias("rank"), F.col(key).alias("label"),
-            round_half_even(F.col("total_revenue"), 2).alias("value"),
+            round_half_even("total_revenue", 2).alias("value"),
         ))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -124,5 +124,5 @@ def lenient_vs_strict_reconciliation(lenient: DataFrame, strict_summary: DataFra
         F.col("lr").alias("lenient_rows"), F.col("sr").alias("strict_rows"),
         (F.col("lr") - F.col("sr")).alias("row_difference"),
         F.col("lv").alias("lenient_revenue"), F.col("sv").alias("strict_revenue"),
-        round_half_even(F.col("lv") - F.col("sv"), 2).alias("revenue_difference"),
+        round_half_even("lv - sv", 2).alias("revenue_difference"),
     )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.numbers import money, round_half_even
+from salesflow.functions.numbers import money_sql, round_half_even_sql
 from salesflow.schema import COMPLETED_STATUSES
 
 # Labels of the summary report, in the order it is written.
@@ -35,9 +35,9 @@ def _money_sum(col: str = "revenue") -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(28,2)"))
 
 
-def _average(total: Column, count: Column) -> Column:
-    """total / count rounded to cents as double; 0 when count is 0."""
-    return F.coalesce(money(F.try_divide(total.cast("double"), count)), F.lit(0)).cast("double")
+def _average(total: str, count: str) -> Column:
+    """total / count (column names) rounded to cents as double; 0 when count is 0."""
+    return F.expr(f"CAST(coalesce({money_sql(f'try_divide(CAST(`{total}` AS DOUBLE), `{count}`)')}, 0) AS DOUBLE)")
 
 
 def year_month(date: Column) -> Column:
@@ -62,7 +62,7 @@ def summary_statistics(cleaned: DataFrame) -> DataFrame:
         F.col("n").cast("bigint").alias("total_transactions"),
         F.col("rev").cast("double").alias("total_revenue"),
         F.col("qty").cast("bigint").alias("total_qty"),
-        _average(F.col("rev"), F.col("n")).alias("avg_order_value"),
+        _average("rev", "n").alias("avg_order_value"),
         F.col("products").cast("bigint").alias("unique_products"),
         F.col("customers").cast("bigint").alias("unique_customers"),
     )
@@ -96,7 +96,7 @@ def payment_analysis(cleaned: DataFrame) -> DataFrame:
         "payment_method",
         F.col("n").cast("bigint").alias("transaction_count"),
         F.col("rev").cast("double").alias("total_revenue"),
-        _average(F.col("rev"), F.col("n")).alias("avg_transaction_value"),
+        _average("rev", "n").alias("avg_transaction_value"),
     ).orderBy("payment_method")
 
 
@@ -150,18 +150,18 @@ def sales_profile(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _share(x: Column) -> Column:
+def _share(x: str) -> Column:
     """100 × x / total of x over the (already aggregated) rows, to one decimal."""
-    total = F.sum(x).over(Window.partitionBy())
-    return round_half_even(F.try_divide(F.lit(100.0) * x.cast("double"), total.cast("double")), 1)
+    ratio = f"try_divide(100.0D * CAST(`{x}` AS DOUBLE), CAST(sum(`{x}`) OVER () AS DOUBLE))"
+    return F.expr(round_half_even_sql(ratio, 1))
 
 
 def payment_share(payment: DataFrame) -> DataFrame:
     """Each payment method's percentage of transactions and of revenue."""
     return payment.select(
         "payment_method",
-        _share(F.col("transaction_count")).alias("transaction_pct"),
-        _share(F.col("total_revenue")).alias("revenue_pct"),
+        _share("transaction_count").alias("transaction_pct"),
+        _share("total_revenue").alias("revenue_pct"),
     ).orderBy("payment_method")
 
 
@@ -169,7 +169,7 @@ def order_status_share(status: DataFrame) -> DataFrame:
     """Each order status's percentage of transactions."""
     return status.select(
         "order_status", F.col("total_revenue"),
-        _share(F.col("transaction_count")).alias("transaction_pct"),
+        _share("transaction_count").alias("transaction_pct"),
     ).orderBy(F.desc("total_revenue"), "order_status").select("order_status", "transaction_pct")
 
 

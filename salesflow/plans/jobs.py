@@ -20,8 +20,12 @@ from salesflow.sources.lines import scan_sales_lines as _scan_lines
 from salesflow.sources.tables import job_dir, path_exists, read_table, spread
 
 
+# Columns that tell the physical lines of landed files apart.
+LINE_KEYS = ["src_file", "line_no"]
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "txn_lines"))
+    return spread(read_table(spark, tables_dir, "txn_lines"), LINE_KEYS)
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +354,7 @@ def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFr
     lines = read_table(spark, tables_dir, "txn_lines")
     pending = lines.select("landed_at").distinct().count()
     per_run = max(1, -(-pending // 3))
-    return pipeline.incremental_clean_by_landing(spark, spread(lines), store, per_run)
+    return pipeline.incremental_clean_by_landing(spark, spread(lines, LINE_KEYS), store, per_run)
 
 
 # Generation ----------------------------------------------------------------------
@@ -400,7 +404,7 @@ def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generated_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning counts over a generated dirty raw file."""
     lines = generate_raw_sales(spark, tables_dir)
-    return cleaning.cleaning_audit(spread(lines))
+    return cleaning.cleaning_audit(spread(lines, ["line_no"]))
 
 
 def catalog_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

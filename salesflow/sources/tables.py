@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,16 +54,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     Parsing raw lines is CPU-bound and runs where the scan runs, so a landing
     folder of one or two large unsplittable files would be parsed by one or
-    two tasks. Such an input is redistributed round-robin once; an input
-    already split wider than the default parallelism is left alone (no shuffle).
+    two tasks. Such an input is hash-redistributed once on `keys` (all
+    columns when None), which is deterministic and, unlike round-robin,
+    needs no sort first; an input already split wider than the default
+    parallelism is left alone.
     """
-    spark = spark or df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*(keys or df.columns)))
     return df
