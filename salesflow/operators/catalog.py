@@ -18,16 +18,19 @@ from salesflow.schema import CATALOG_BODY
 CATALOG_COLUMNS = ["product_id", "product_name", "category", "unit_price", "rating", "fetched_at"]
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads once per payload_id with the decoded `products` array (null when unusable)."""
-    unique = payloads.dropDuplicates(["payload_id"])
+def decode_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Payloads once per payload_id with the decoded `products` array (null when unusable).
+
+    `dedupe` False keeps stored copies, for consumers that are insensitive to them.
+    """
+    unique = payloads.dropDuplicates(["payload_id"]) if dedupe else payloads
     decoded = unique.select("payload_id", "fetched_at", F.from_json("body", CATALOG_BODY).alias("j"))
     return decoded.select("payload_id", "fetched_at", F.col("j.products").alias("products"))
 
 
-def scan_product_catalog(payloads: DataFrame) -> DataFrame:
+def scan_product_catalog(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per listed product with its raw id, title, category, price and rating."""
-    decoded = decode_payloads(payloads)
+    decoded = decode_payloads(payloads, dedupe)
     return decoded.select("payload_id", "fetched_at", F.inline("products")).select(
         "payload_id", "fetched_at", "id", "title", "category", "price", "rating")
 

@@ -35,7 +35,7 @@ def _money_sum(col: str = "revenue") -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(28,2)"))
 
 
-def _average(total: str, count: str) -> Column:
+def average_of(total: str, count: str) -> Column:
     """total / count (column names) rounded to cents as double; 0 when count is 0."""
     return F.expr(f"CAST(coalesce({money_sql(f'try_divide(CAST(`{total}` AS DOUBLE), `{count}`)')}, 0) AS DOUBLE)")
 
@@ -62,7 +62,7 @@ def summary_statistics(cleaned: DataFrame) -> DataFrame:
         F.col("n").cast("bigint").alias("total_transactions"),
         F.col("rev").cast("double").alias("total_revenue"),
         F.col("qty").cast("bigint").alias("total_qty"),
-        _average("rev", "n").alias("avg_order_value"),
+        average_of("rev", "n").alias("avg_order_value"),
         F.col("products").cast("bigint").alias("unique_products"),
         F.col("customers").cast("bigint").alias("unique_customers"),
     )
@@ -96,7 +96,7 @@ def payment_analysis(cleaned: DataFrame) -> DataFrame:
         "payment_method",
         F.col("n").cast("bigint").alias("transaction_count"),
         F.col("rev").cast("double").alias("total_revenue"),
-        _average("rev", "n").alias("avg_transaction_value"),
+        average_of("rev", "n").alias("avg_transaction_value"),
     ).orderBy("payment_method")
 
 

@@ -4,7 +4,8 @@ Each job takes a SparkSession and the folder holding the landed Parquet
 tables (`txn_lines`, `api_txn_rows`, `catalog_payloads`, `product_list`,
 `places`) and returns a DataFrame. Jobs that write tables put them under
 the session's shared folder (`spark.checkpoint.dir`), in a subfolder fixed
-by job name and input folder, so a rerun overwrites its own earlier output.
+by job name and input folder; each rerun writes a new version that replaces
+the earlier output for readers (see `sources.versions`).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from salesflow.schema import DEFAULT_HEADER, SALES_SCHEMA
 from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines as _scan_lines
 from salesflow.sources.tables import job_dir, path_exists, read_table, spread
+from salesflow.sources.versions import latest_version
 
 
 # Columns that tell the physical lines of landed files apart.
@@ -307,17 +309,17 @@ def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every rejected raw line to a quarantine table and return that table."""
     path = job_dir(spark, "quarantine_rejected_lines", tables_dir)
-    cleaning.quarantine_rejected_lines(_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    csv_io.write_parquet(cleaning.quarantine_rejected_lines(_lines(spark, tables_dir)), path)
+    return csv_io.read_parquet(spark, path)
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode landed catalogue responses, write the payload audit and the normalised table, return it."""
     root = job_dir(spark, "ingest_catalog", tables_dir)
     payloads = _payloads(spark, tables_dir)
-    catalog.catalog_payload_audit(payloads).write.mode("overwrite").parquet(f"{root}/audit")
-    catalog.ingest_catalog(payloads).write.mode("overwrite").parquet(f"{root}/catalog")
-    return spark.read.parquet(f"{root}/catalog")
+    csv_io.write_parquet(catalog.catalog_payload_audit(payloads), f"{root}/audit")
+    csv_io.write_parquet(catalog.ingest_catalog(payloads), f"{root}/catalog")
+    return csv_io.read_parquet(spark, f"{root}/catalog")
 
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,12 +395,12 @@ def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     The dataset is written only when it does not exist yet.
     """
     path = job_dir(spark, "generate_raw_sales", tables_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if latest_version(spark, path) is None:
         products, places = _lists(spark, tables_dir)
         n = _volume(spark, tables_dir, "txn_lines")
         dirty = generate.inject_defects(generate.generate_sales(spark, products, places, n, SEED), SEED)
-        generate.raw_sales_lines(dirty).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        csv_io.write_parquet(generate.raw_sales_lines(dirty), path)
+    return csv_io.read_parquet(spark, path)
 
 
 def generated_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,7 +420,7 @@ def catalog_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue-based sales landed as a CSV with a header (once); returns the file read back."""
     path = job_dir(spark, "api_ingestion", tables_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if latest_version(spark, path) is None:
         rows = catalog_to_sales(spark, tables_dir)
         csv_io.write_csv(rows, path)
     return csv_io.read_csv(spark, path, SALES_SCHEMA)

@@ -1,9 +1,10 @@
-"""CSV outputs: the cleaned table, finished reports and raw sales lines.
+"""Outputs: the cleaned table, finished reports, raw sales lines and Parquet tables.
 
 Writers produce standard CSV with a header: nulls as empty fields, text
 holding commas, quotes or line breaks quoted with doubled quotes, nothing
-trimmed, money as plain decimal text. Each dataset is a folder of part
-files written by the executors, so nothing is collected to the driver.
+trimmed, money as plain decimal text. Each write is a new version of the
+dataset (see `versions`), a folder of part files written by the executors,
+so nothing is collected to the driver and nothing earlier is deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DEFAULT_HEADER, SALES_COLUMNS
-from salesflow.sources.tables import path_exists
+from salesflow.sources.versions import latest_version, new_version
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -35,20 +36,28 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write `df` as CSV with a header, replacing earlier output at `path`."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write `df` as CSV with a header as the new version of the dataset at `path`.
+
+    Returns the version folder written; readers of `path` see it once committed.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    version = new_version(path)
+    out.write.options(**WRITE_OPTIONS).csv(version)
+    return version
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV dataset written by `write_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read the current version of a CSV dataset written by `write_csv`; empty when none."""
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(version)
 
 
-def write_cleaned_csv(cleaned: DataFrame, path: str) -> None:
-    """Write the 15 cleaned columns as CSV with a header, overwriting."""
-    write_csv(cleaned.select(*CLEANED_COLUMNS), path)
+def write_cleaned_csv(cleaned: DataFrame, path: str) -> str:
+    """Write the 15 cleaned columns as CSV with a header, replacing the previous version."""
+    return write_csv(cleaned.select(*CLEANED_COLUMNS), path)
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -56,22 +65,19 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CLEANED_SCHEMA)
 
 
-def write_report_csv(report: DataFrame, root: str, name: str) -> None:
+def write_report_csv(report: DataFrame, root: str, name: str) -> str:
     """Write a finished report under `root/name`, keeping its row order.
 
     Reports are aggregates, small by construction, so each is written as a
     single file; a sorted report is merged in partition order, which keeps
     its order.
     """
-    write_csv(report, f"{root.rstrip('/')}/{name}", single_file=True)
+    return write_csv(report, f"{root.rstrip('/')}/{name}", single_file=True)
 
 
 def read_report_csv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Read a report back by name; a report never written reads as empty with its columns."""
-    path = f"{root.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return read_csv(spark, path, schema)
+    return read_csv(spark, f"{root.rstrip('/')}/{name}", schema)
 
 
 def _csv_field(col: F.Column) -> F.Column:
@@ -87,7 +93,7 @@ def raw_csv_lines(records: DataFrame) -> DataFrame:
     return records.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in SALES_COLUMNS]).alias("line"))
 
 
-def write_raw_csv(records: DataFrame, path: str, header: str = DEFAULT_HEADER) -> None:
+def write_raw_csv(records: DataFrame, path: str, header: str = DEFAULT_HEADER) -> str:
     """Write records as raw sales lines: a header line first, then one line per record.
 
     The header is its own first part file, so readers that take files in
@@ -95,9 +101,30 @@ def write_raw_csv(records: DataFrame, path: str, header: str = DEFAULT_HEADER) -
     """
     spark = records.sparkSession
     head = spark.createDataFrame([(header,)], "line string").coalesce(1)
-    head.unionByName(raw_csv_lines(records)).write.mode("overwrite").text(path)
+    version = new_version(path)
+    head.unionByName(raw_csv_lines(records)).write.text(version)
+    return version
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw sales lines written as text, as a `line` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Read the current version of raw sales lines written by `write_raw_csv`, as `line`."""
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(version).withColumnRenamed("value", "line")
+
+
+def write_parquet(df: DataFrame, path: str) -> str:
+    """Write `df` as Parquet as the new version of the dataset at `path`."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return version
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Read the current version of a Parquet dataset written by `write_parquet`; None when none."""
+    version = latest_version(spark, path)
+    if version is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version)

@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for `job` run over the input at `source`.
 
-    Reruns over the same input reuse and overwrite the same folder.
+    Reruns over the same input write new versions under the same folder.
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/salesflow/{job}/{digest}"
