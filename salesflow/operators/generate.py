@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.numbers import round_half_even
-from salesflow.operators.indexing import ordered_index, pick, uniform
+from salesflow.operators.indexing import dense_index, pick, uniform
 from salesflow.schema import SALES_COLUMNS
 
 # Payment methods of the sales generator.
@@ -81,9 +81,9 @@ def generate_sales(spark: SparkSession, products: DataFrame, places: DataFrame,
     quantity 1..5; weighted discount and order status; payment method and
     place uniform; rating 1.0..5.0 in steps of 0.1.
     """
-    categories = ordered_index(products.select("category").distinct(), ["category"], "c_idx")
+    categories = dense_index(products.select("category").distinct(), ["category"], "c_idx")
     n_categories = categories.count()
-    places_idx = ordered_index(places.select("city", "state").distinct(), ["state", "city"], "pl_idx")
+    places_idx = dense_index(places.select("city", "state").distinct(), ["state", "city"], "pl_idx")
     n_places = places_idx.count()
     prods = _indexed_products(products)
 
@@ -161,15 +161,17 @@ def inject_defects(sales: DataFrame, seed: int = 42, key: str = "_i") -> DataFra
     return out.select(*SALES_COLUMNS, "_i", "_copy", "_blank", "_invalid", order.alias("_order"))
 
 
-def raw_sales_lines(dirty: DataFrame) -> DataFrame:
+def raw_sales_lines(dirty: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Number shuffled records 1.. and render each as a raw line.
 
     Fields are comma-joined in header order, blanks empty, integers in plain
-    digits and doubles in round-trip text.
+    digits and doubles in round-trip text. `n_rows`, when known, sizes the
+    numbering buckets (about half a million rows each).
     """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SALES_COLUMNS]
     lines = dirty.select(F.concat_ws(",", *fields).alias("line"), "_order", "_i", "_copy")
-    numbered = ordered_index(lines, ["_order", "_i", "_copy"], "_pos")
+    buckets = max(64, int(n_rows // 500_000) + 1) if n_rows else 64
+    numbered = dense_index(lines, ["_order", "_i", "_copy"], "_pos", buckets)
     return numbered.select((F.col("_pos") + 1).alias("line_no"), "line")
 
 
@@ -181,12 +183,12 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
     probability 0.05; dates are uniform over the 365 days ending at
     `end_date`; a state is drawn uniformly, then a city within it.
     """
-    indexed = ordered_index(catalog.select("product_id", "product_name", "category", "unit_price", "rating"),
-                            ["product_id"], "k_idx")
+    indexed = dense_index(catalog.select("product_id", "product_name", "category", "unit_price", "rating"),
+                          ["product_id"], "k_idx")
     m = indexed.count()
     if m == 0:
         return spark.createDataFrame([], generated_schema())
-    states = ordered_index(places.select("state").distinct(), ["state"], "s_idx")
+    states = dense_index(places.select("state").distinct(), ["state"], "s_idx")
     n_states = states.count()
     cities = places.select("state", "city").distinct()
     from pyspark.sql import Window

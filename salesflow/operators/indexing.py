@@ -1,9 +1,9 @@
 """Distributed row numbering and seeded draws.
 
-`ordered_index` numbers rows 0..n-1 in the order of a sort key without
-moving every row to one task: rows are grouped into key ranges, the range
-sizes (a few thousand numbers at most) give each range its offset, and
-rows are numbered within their range in parallel.
+`dense_index` numbers rows 0..n-1 without moving every row to one task:
+rows are grouped into hash buckets of their key, the bucket sizes (one
+number per bucket, a bounded table that is safe to broadcast) give each
+bucket its offset, and rows are numbered within their bucket in parallel.
 
 `uniform` gives a repeatable draw in [0, 1) per row and purpose from a
 hash of the seed, the row key and a purpose label, so results do not
@@ -31,21 +31,24 @@ def pick(seed: int, key: Column, purpose: str, count: Column | int) -> Column:
     return F.least(F.floor(uniform(seed, key, purpose) * n), n - 1).cast("bigint")
 
 
-def ordered_index(df: DataFrame, order: list[str], name: str = "idx", ranges: int = 64) -> DataFrame:
-    """Add `name`: the 0-based position of each row when sorted by `order`.
+def dense_index(df: DataFrame, keys: list[str], name: str = "idx", buckets: int = 64) -> DataFrame:
+    """Add `name`: a dense 0-based number per row, fixed by the data alone.
 
-    The sort key must be unique. A range partitioning on `order` splits the
-    rows into `ranges` contiguous ranges; their sizes are counted per range,
-    turned into running offsets over that small table, and each row's
-    position is its offset plus its row number within its range.
+    `keys` must be unique per row. Rows are spread over `buckets` hash
+    buckets of their key; bucket sizes (one small row each) are turned into
+    running offsets, and rows are numbered by key within their bucket, each
+    bucket in its own task. The numbering follows (bucket, key) order, which
+    is a deterministic shuffle of the key order, and does not depend on how
+    the input is partitioned. Choose `buckets` so that one bucket fits a task.
     """
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
+    keyed = df.select("*", bucket)
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_range",
-        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
+        "_bucket",
+        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
         .alias("_offset"),
     )
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    numbered = ranged.join(F.broadcast(offsets), "_range")
-    return numbered.withColumn(name, (F.col("_offset") + within).cast("bigint")).drop("_range", "_offset")
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)) - 1
+    numbered = keyed.join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(name, (F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")

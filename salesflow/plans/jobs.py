@@ -399,7 +399,7 @@ def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         products, places = _lists(spark, tables_dir)
         n = _volume(spark, tables_dir, "txn_lines")
         dirty = generate.inject_defects(generate.generate_sales(spark, products, places, n, SEED), SEED)
-        csv_io.write_parquet(generate.raw_sales_lines(dirty), path)
+        csv_io.write_parquet(generate.raw_sales_lines(dirty, n), path)
     return csv_io.read_parquet(spark, path)
 
 
