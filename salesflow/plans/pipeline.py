@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from salesflow.operators import cleaning, reports
 from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SALES_COLUMNS
 from salesflow.sources.csv_io import read_report_csv, write_cleaned_csv, write_report_csv
-from salesflow.sources.tables import list_dir, path_exists
+from salesflow.sources.tables import list_dir, path_exists, staged
 
 # Names of the ten standard reports, in the order they are produced.
 REPORT_NAMES = [
@@ -101,21 +101,19 @@ def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str) -
 
 
 def report_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
-    """Clean once, build the ten reports from the shared table, and report each one's size."""
-    shared = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    """Clean once, build the ten reports from the shared table, and report each one's size.
+
+    The cleaned table is written once to the shared folder and every report
+    scans that copy.
+    """
+    with staged(cleaned, "cleaned") as shared:
         return table_sizes(spark, run_reports(shared), "report")
-    finally:
-        shared.unpersist()
 
 
 def panel_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
     """Build the seven dashboard panels from one shared cleaned table and report each one's size."""
-    shared = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(cleaned, "cleaned") as shared:
         return table_sizes(spark, dashboard_panels(shared), "panel")
-    finally:
-        shared.unpersist()
 
 
 def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame], out_dir: str) -> DataFrame:
@@ -124,16 +122,14 @@ def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame],
     `raw_lines` supplies the txn_lines-shaped input (generating it first
     when none exists is the caller's choice). Reports go to
     `out_dir/reports/<name>`, the cleaned table to `out_dir/cleaned`; every
-    output is overwritten. The shared cleaned table is released at the end,
-    also on failure.
+    output is replaced by a new version. The cleaned table is computed once
+    and shared through a staged copy, which is released at the end, also on
+    failure.
     """
-    cleaned = cleaning.clean_sales(raw_lines()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(cleaning.clean_sales(raw_lines()), "cleaned") as cleaned:
         for name, report in run_reports(cleaned).items():
             write_report_csv(report, f"{out_dir}/reports", name)
         write_cleaned_csv(cleaned, f"{out_dir}/cleaned")
-    finally:
-        cleaned.unpersist()
     return read_report_csv(spark, f"{out_dir}/reports", "summary", REPORT_SCHEMAS["summary"])
 
 
@@ -187,13 +183,11 @@ def incremental_clean_step(spark: SparkSession, txn_lines: DataFrame, store_dir:
     pending = txn_lines.select("landed_at").distinct()
     if mark is not None:
         pending = pending.where(F.col("landed_at") > F.lit(mark))
-    pending = pending.orderBy("landed_at")
     if max_deliveries is not None:
-        pending = pending.limit(max_deliveries)
-    times = [r["landed_at"] for r in pending.collect()]
-    if not times:
+        pending = pending.orderBy("landed_at").limit(max_deliveries)
+    count, upper = pending.agg(F.count(F.lit(1)), F.max("landed_at")).collect()[0]
+    if not count:
         return 0
-    upper = times[-1]
     batch = txn_lines.where(F.col("landed_at") <= F.lit(upper))
     if mark is not None:
         batch = batch.where(F.col("landed_at") > F.lit(mark))
@@ -219,7 +213,7 @@ def incremental_clean_step(spark: SparkSession, txn_lines: DataFrame, store_dir:
     seq = (commits[-1]["seq"] + 1) if commits else 0
     record = spark.createDataFrame([(seq, upper, run)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
-    return len(times)
+    return count
 
 
 def incremental_clean_by_landing(spark: SparkSession, txn_lines: DataFrame, store_dir: str,

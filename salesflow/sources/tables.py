@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +71,23 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, F.xxhash64(*(keys or df.columns)))
     return df
+
+
+@contextmanager
+def staged(df: DataFrame, label: str = "staged") -> Iterator[DataFrame]:
+    """Write `df` once as Parquet in the shared folder and yield it read back.
+
+    Several results built from one expensive table then read the written
+    copy: each plan is a plain scan, the table is computed exactly once,
+    and a lost executor costs a re-read rather than a recomputation. The
+    folder is made here and removed again when the block ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/salesflow/staging/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
