@@ -154,3 +154,15 @@ WHERE coalesce({_REQUIRED}
 
 
 CLEAN_API_SALES_SQL = clean_records_sql("api_txn_rows")
+
+
+def _csv_field_sql(c: str) -> str:
+    f = f"coalesce(CAST({c} AS VARCHAR), '')"
+    return (f"CASE WHEN regexp_matches({f}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({f}, '\"', '\"\"') || '\"' ELSE {f} END")
+
+
+# The API feed's records as raw CSV lines, as they are written out.
+WRITE_RAW_CSV_SQL = (
+    "SELECT " + " || ',' || ".join(_csv_field_sql(c) for c in SALES_COLUMNS) + " AS line FROM api_txn_rows"
+)

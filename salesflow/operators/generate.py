@@ -63,14 +63,10 @@ def _weighted(values: list, weights: list[int], u: Column) -> Column:
 
 
 def _indexed_products(products: DataFrame) -> DataFrame:
-    """Products numbered within their category by name, with category sizes."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("category").orderBy("product_name")
-    return products.select(
-        "category", "product_name", "product_id", F.col("list_price").alias("unit_price"),
-        (F.row_number().over(w) - 1).cast("bigint").alias("p_idx"),
-        F.count(F.lit(1)).over(Window.partitionBy("category")).cast("bigint").alias("p_count"),
-    )
+    """Products numbered within their category, with the category's product count."""
+    products = products.select("category", "product_name", "product_id", F.col("list_price").alias("unit_price"))
+    indexed = dense_index(products, ["product_name"], "p_idx", within=["category"])
+    return indexed.withColumnRenamed("_group_size", "p_count")
 
 
 def generate_sales(spark: SparkSession, products: DataFrame, places: DataFrame, n: int, seed: int = 42) -> DataFrame:
@@ -81,9 +77,9 @@ def generate_sales(spark: SparkSession, products: DataFrame, places: DataFrame,
     quantity 1..5; weighted discount and order status; payment method and
     place uniform; rating 1.0..5.0 in steps of 0.1.
     """
-    categories = dense_index(products.select("category").distinct(), ["category"], "c_idx")
+    categories = dense_index(products.select("category").distinct(), ["category"], "c_idx").drop("_group_size")
     n_categories = categories.count()
-    places_idx = dense_index(places.select("city", "state").distinct(), ["state", "city"], "pl_idx")
+    places_idx = dense_index(places.select("city", "state").distinct(), ["state", "city"], "pl_idx").drop("_group_size")
     n_places = places_idx.count()
     prods = _indexed_products(products)
 
@@ -171,7 +167,7 @@ def raw_sales_lines(dirty: DataFrame, n_rows: int | None = None) -> DataFrame:
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SALES_COLUMNS]
     lines = dirty.select(F.concat_ws(",", *fields).alias("line"), "_order", "_i", "_copy")
     buckets = max(64, int(n_rows // 500_000) + 1) if n_rows else 64
-    numbered = dense_index(lines, ["_order", "_i", "_copy"], "_pos", buckets)
+    numbered = dense_index(lines, ["_order", "_i", "_copy"], "_pos", buckets).drop("_group_size")
     return numbered.select((F.col("_pos") + 1).alias("line_no"), "line")
 
 
@@ -184,19 +180,14 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
     `end_date`; a state is drawn uniformly, then a city within it.
     """
     indexed = dense_index(catalog.select("product_id", "product_name", "category", "unit_price", "rating"),
-                          ["product_id"], "k_idx")
+                          ["product_id"], "k_idx").drop("_group_size")
     m = indexed.count()
     if m == 0:
         return spark.createDataFrame([], generated_schema())
-    states = dense_index(places.select("state").distinct(), ["state"], "s_idx")
+    states = dense_index(places.select("state").distinct(), ["state"], "s_idx").drop("_group_size")
     n_states = states.count()
-    cities = places.select("state", "city").distinct()
-    from pyspark.sql import Window
-    cities = cities.select(
-        "state", "city",
-        (F.row_number().over(Window.partitionBy("state").orderBy("city")) - 1).cast("bigint").alias("ct_idx"),
-        F.count(F.lit(1)).over(Window.partitionBy("state")).cast("bigint").alias("ct_count"),
-    )
+    cities = dense_index(places.select("state", "city").distinct(), ["city"], "ct_idx", within=["state"])
+    cities = cities.withColumnRenamed("_group_size", "ct_count")
     rows = spark.range(1, n + 1).withColumnRenamed("id", "i")
     key = F.col("i")
     base = rows.select(

@@ -31,24 +31,29 @@ def pick(seed: int, key: Column, purpose: str, count: Column | int) -> Column:
     return F.least(F.floor(uniform(seed, key, purpose) * n), n - 1).cast("bigint")
 
 
-def dense_index(df: DataFrame, keys: list[str], name: str = "idx", buckets: int = 64) -> DataFrame:
+def dense_index(df: DataFrame, keys: list[str], name: str = "idx", buckets: int = 64,
+                within: list[str] | None = None) -> DataFrame:
     """Add `name`: a dense 0-based number per row, fixed by the data alone.
 
-    `keys` must be unique per row. Rows are spread over `buckets` hash
-    buckets of their key; bucket sizes (one small row each) are turned into
-    running offsets, and rows are numbered by key within their bucket, each
-    bucket in its own task. The numbering follows (bucket, key) order, which
-    is a deterministic shuffle of the key order, and does not depend on how
-    the input is partitioned. Choose `buckets` so that one bucket fits a task.
+    `keys` must be unique per row (per group of `within` columns, when
+    given; numbering then restarts at 0 in each group). Rows are spread
+    over `buckets` hash buckets of their key; bucket sizes (one small row
+    per group and bucket) are turned into running offsets, and rows are
+    numbered by key within their bucket, each bucket in its own task, so a
+    group holding a large share of the rows is still split `buckets` ways.
+    The numbering follows (bucket, key) order, a deterministic shuffle of
+    the key order that does not depend on how the input is partitioned.
+    Choose `buckets` so that one bucket fits a task.
     """
+    groups = list(within or [])
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
     keyed = df.select("*", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
-        .alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)) - 1
-    numbered = keyed.join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn(name, (F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
+    sizes = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = sizes.select(*groups, "_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy(*groups)).alias("_group_size"))
+    position = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*keys)) - 1
+    # Without groups the offsets table has exactly `buckets` rows, a proven bound.
+    numbered = keyed.join(F.broadcast(offsets) if not groups else offsets, [*groups, "_bucket"])
+    out = numbered.withColumn(name, (F.col("_offset") + position).cast("bigint"))
+    return out.drop("_bucket", "_offset")

@@ -79,6 +79,7 @@ CASES = {
     "api_price_check": catalog_sql.API_PRICE_CHECK_SQL,
     "write_cleaned_csv": cleaning_sql.CLEAN_SALES_SQL,
     "write_report_csv": reports_sql.REVENUE_BY_STATE_SQL,
+    "write_raw_csv": cleaning_sql.WRITE_RAW_CSV_SQL,
     "incremental_clean_by_landing": cleaning_sql.CLEAN_SALES_SQL,
 }
 
@@ -122,3 +123,24 @@ def test_flagship_at_smallest_scale(spark):
     folder = data_dir("sf0.001")
     got = _rows(jobs.revenue_by_category(spark, folder).collect(), 6)
     assert got == _rows(duck(folder).execute(reports_sql.REVENUE_BY_CATEGORY_SQL).fetchall(), 6)
+
+
+def test_peek_returns_cleaned_rows(spark, odd_con):
+    folder = data_dir("odd")
+    peeked = _rows(jobs.peek_cleaned_rows(spark, folder).collect(), 6)
+    cleaned = set(map(repr, _rows(odd_con.execute(cleaning_sql.CLEAN_SALES_SQL).fetchall(), 6)))
+    assert len(peeked) == 3 and all(repr(r) in cleaned for r in peeked)
+
+
+def test_approx_unique_counts_within_five_percent(spark, odd_con):
+    folder = data_dir("odd")
+    got = {r["year_month"]: r for r in jobs.approx_unique_counts(spark, folder).collect()}
+    exact = odd_con.execute(
+        f"SELECT substr(date, 1, 7), count(*), count(DISTINCT customer_id), count(DISTINCT product_name) "
+        f"FROM ({cleaning_sql.CLEAN_SALES_SQL}) AS c GROUP BY 1").fetchall()
+    assert len(got) == len(exact)
+    for month, n, customers, products in exact:
+        r = got[month]
+        assert r["transaction_count"] == n
+        assert abs(r["approx_customers"] - customers) <= 0.05 * customers
+        assert abs(r["approx_products"] - products) <= 0.05 * products
