@@ -22,12 +22,8 @@ from salesflow.sources.tables import job_dir, path_exists, read_table, spread
 from salesflow.sources.versions import latest_version
 
 
-# Columns that tell the physical lines of landed files apart.
-LINE_KEYS = ["src_file", "line_no"]
-
-
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "txn_lines"), LINE_KEYS)
+    return spread(read_table(spark, tables_dir, "txn_lines"))
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +352,7 @@ def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFr
     lines = read_table(spark, tables_dir, "txn_lines")
     pending = lines.select("landed_at").distinct().count()
     per_run = max(1, -(-pending // 3))
-    return pipeline.incremental_clean_by_landing(spark, spread(lines, LINE_KEYS), store, per_run)
+    return pipeline.incremental_clean_by_landing(spark, lines, store, per_run)
 
 
 # Generation ----------------------------------------------------------------------
@@ -406,7 +402,7 @@ def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generated_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning counts over a generated dirty raw file."""
     lines = generate_raw_sales(spark, tables_dir)
-    return cleaning.cleaning_audit(spread(lines, ["line_no"]))
+    return cleaning.cleaning_audit(spread(lines))
 
 
 def catalog_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

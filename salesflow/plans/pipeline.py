@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from salesflow.operators import cleaning, reports
 from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SALES_COLUMNS
 from salesflow.sources.csv_io import read_report_csv, write_cleaned_csv, write_report_csv
-from salesflow.sources.tables import list_dir, path_exists, staged
+from salesflow.sources.tables import list_dir, path_exists, spread, staged
 
 # Names of the ten standard reports, in the order they are produced.
 REPORT_NAMES = [
@@ -191,7 +191,7 @@ def incremental_clean_step(spark: SparkSession, txn_lines: DataFrame, store_dir:
     batch = txn_lines.where(F.col("landed_at") <= F.lit(upper))
     if mark is not None:
         batch = batch.where(F.col("landed_at") > F.lit(mark))
-    fresh = cleaning.clean_sales(batch).withColumn("year_month", reports.year_month(F.col("date")))
+    fresh = cleaning.clean_sales(spread(batch)).withColumn("year_month", reports.year_month(F.col("date")))
     run = uuid.uuid4().hex
     if runs:
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)

@@ -57,19 +57,21 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     Parsing raw lines is CPU-bound and runs where the scan runs, so a landing
     folder of one or two large unsplittable files would be parsed by one or
-    two tasks. Such an input is hash-redistributed once on `keys` (all
-    columns when None), which is deterministic and, unlike round-robin,
-    needs no sort first; an input already split wider than the default
-    parallelism is left alone.
+    two tasks. Such an input is redistributed once by a hash of each row's
+    position in its split: a scan split always yields the same rows in the
+    same order, so the placement is repeatable when a task is retried, it
+    needs no sort (unlike round-robin), it reads no extra columns, and even
+    many identical rows are spread evenly. An input already split wider
+    than the default parallelism is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*(keys or df.columns)))
+        return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
     return df
 
 

@@ -9,9 +9,8 @@ def plan(df) -> str:
 
 
 def test_clean_sales_reads_only_needed_columns_and_splits_once(spark):
-    # the line, plus the two columns that spread a single-file input over the cores
     p = plan(jobs.clean_sales(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<src_file:string,line_no:bigint,line:string>" in p
+    assert "ReadSchema: struct<line:string>" in p
     assert p.count("split(") == 1
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert python_node not in p
