@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators import catalog, cleaning, generate, lenient, reports
-from salesflow.plans import pipeline
+from salesflow.plans import reporting
 from salesflow.schema import DEFAULT_HEADER, SALES_SCHEMA
 from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines as _scan_lines
@@ -292,7 +292,7 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the state revenue report under its name and return it read back by name."""
     root = job_dir(spark, "write_report_csv", tables_dir)
     csv_io.write_report_csv(revenue_by_state(spark, tables_dir), root, "by_state")
-    return csv_io.read_report_csv(spark, root, "by_state", pipeline.REPORT_SCHEMAS["by_state"])
+    return csv_io.read_report_csv(spark, root, "by_state", reporting.REPORT_SCHEMAS["by_state"])
 
 
 def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,12 +320,12 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each of the ten standard reports, built from one shared cleaned table."""
-    return pipeline.report_sizes(spark, _cleaned(spark, tables_dir))
+    return reporting.report_sizes(spark, _cleaned(spark, tables_dir))
 
 
 def dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each dashboard panel, built from one shared cleaned table."""
-    return pipeline.panel_sizes(spark, _cleaned(spark, tables_dir))
+    return reporting.panel_sizes(spark, _cleaned(spark, tables_dir))
 
 
 def run_sales_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +343,7 @@ def run_sales_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("generated").alias("src_file"), "line_no", "line",
             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("landed_at"))
 
-    return pipeline.run_sales_reporting(spark, raw_lines, out_dir)
+    return reporting.run_sales_reporting(spark, raw_lines, out_dir)
 
 
 def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFr
     lines = read_table(spark, tables_dir, "txn_lines")
     pending = lines.select("landed_at").distinct().count()
     per_run = max(1, -(-pending // 3))
-    return pipeline.incremental_clean_by_landing(spark, lines, store, per_run)
+    return reporting.incremental_clean_by_landing(spark, lines, store, per_run)
 
 
 # Generation ----------------------------------------------------------------------

@@ -9,6 +9,7 @@ from salesflow.operators import cleaning
 from salesflow.schema import DEFAULT_HEADER, SALES_COLUMNS
 from salesflow.sources.lines import scan_sales_lines
 
+# A made-up transaction; each case below changes one field of it.
 BASE = ["TXN0000001", "2024-03-15", "CUST00001", "PROD12345", "Laptop Pro 15", "Electronics",
         "2", "1299.99", "0.10", "Credit Card", "New York", "New York", "Delivered", "4.5"]
 

@@ -6,12 +6,13 @@ import glob
 from pyspark.sql import functions as F
 
 from salesflow.operators import cleaning, lenient, reports
-from salesflow.plans import pipeline
+from salesflow.plans import reporting
 from salesflow.schema import SALES_COLUMNS
 from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines
 from salesflow.sources.versions import latest_version
 
+# A made-up transaction used to build small test inputs.
 BASE = ["TXN1", "2024-03-15", "CUST1", "PROD1", "Lamp", "Home", "2", "19.99", "0.1", "UPI", "Austin",
         "Texas", "Shipped", "4.5"]
 
@@ -42,10 +43,10 @@ def test_report_csv_keeps_order_and_missing_is_empty(spark, scratch_dir):
                                        + [",".join(BASE[:6] + ["9"] + BASE[7:11] + ["A"] + BASE[12:])]))
     report = reports.revenue_by_state(cleaned)
     csv_io.write_report_csv(report, scratch_dir, "by_state")
-    back = csv_io.read_report_csv(spark, scratch_dir, "by_state", pipeline.REPORT_SCHEMAS["by_state"])
+    back = csv_io.read_report_csv(spark, scratch_dir, "by_state", reporting.REPORT_SCHEMAS["by_state"])
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
-    missing = csv_io.read_report_csv(spark, scratch_dir, "never_written", pipeline.REPORT_SCHEMAS["payment"])
-    assert missing.count() == 0 and missing.columns == [f.name for f in pipeline.REPORT_SCHEMAS["payment"].fields]
+    missing = csv_io.read_report_csv(spark, scratch_dir, "never_written", reporting.REPORT_SCHEMAS["payment"])
+    assert missing.count() == 0 and missing.columns == [f.name for f in reporting.REPORT_SCHEMAS["payment"].fields]
 
 
 def test_raw_csv_lines_read_back_as_records(spark, scratch_dir):
@@ -68,13 +69,13 @@ def test_incremental_cleaning_resumes_without_loss_or_repeats(spark, scratch_dir
     landed = [days[0], days[0], days[1], days[2], days[3]]
     txn = raw(spark, lines, landed)
     store = f"{scratch_dir}/store"
-    assert pipeline.incremental_clean_step(spark, txn, store, 2) == 2
+    assert reporting.incremental_clean_step(spark, txn, store, 2) == 2
     # a stop after writing rows but before committing: the uncommitted run is ignored
     stray = cleaning.clean_sales(txn).withColumn("year_month", F.lit("2024-01")).withColumn("run", F.lit("stray"))
     stray.write.mode("append").partitionBy("year_month", "run").parquet(f"{store}/rows")
-    assert pipeline.incremental_clean_step(spark, txn, store, 1) == 1
-    table = pipeline.incremental_clean_by_landing(spark, txn, store, 1)
-    assert pipeline.incremental_clean_step(spark, txn, store) == 0
+    assert reporting.incremental_clean_step(spark, txn, store, 1) == 1
+    table = reporting.incremental_clean_by_landing(spark, txn, store, 1)
+    assert reporting.incremental_clean_step(spark, txn, store) == 0
     expected = cleaning.clean_sales(txn)
     assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
     assert table.count() == 3

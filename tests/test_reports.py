@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from salesflow.operators import cleaning, lenient, reports
-from salesflow.plans import pipeline
+from salesflow.plans import reporting
 from salesflow.sources.lines import scan_sales_lines
 
+# Four made-up transactions with hand-derived report values.
 LINES = [
     "TXN0000001,2024-01-10,CUST00001,PROD10001,Laptop Pro 15,Electronics,2,1000.0,0.10,Credit Card,New York,New York,Delivered,4.5",
     "TXN0000002,2024-02-15,CUST00002,PROD10002,Yoga Mat Non-slip,Sports,3,30.0,0.0,PayPal,Los Angeles,California,Shipped,4.0",
@@ -80,11 +81,11 @@ def test_empty_input(spark, cleaned):
 
 
 def test_report_bundle_sizes(spark, cleaned):
-    sizes = rows(pipeline.report_sizes(spark, cleaned))
+    sizes = rows(reporting.report_sizes(spark, cleaned))
     assert sizes == [("summary", 6), ("by_category", 3), ("top_products", 3), ("top_customers", 3),
                      ("by_city", 3), ("by_state", 3), ("payment", 3), ("order_status", 3), ("monthly", 3),
                      ("qty_by_product", 3)]
-    panels = dict(rows(pipeline.panel_sizes(spark, cleaned)))
+    panels = dict(rows(reporting.panel_sizes(spark, cleaned)))
     assert panels == {"metrics": 6, "by_category": 3, "order_status": 3, "monthly": 3, "payment_share": 3,
                       "top_products": 3, "top_states": 3}
 
