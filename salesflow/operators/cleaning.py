@@ -283,3 +283,33 @@ def filter_pending_sales(cleaned: DataFrame, statuses: Sequence[str] = COMPLETED
 def peek_cleaned_rows(cleaned: DataFrame, n: int = 3) -> DataFrame:
     """Up to n arbitrary cleaned rows, for a quick look."""
     return cleaned.select(*CLEANED_COLUMNS).limit(n)
+
+
+# Dates of this form are read as calendar dates for lateness; others have no lag.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def late_arrivals(txn_lines: DataFrame, late_days: int = 30, header: str = DEFAULT_HEADER,
+                  required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """How late cleaned records landed, per sales month.
+
+    Each distinct valid record (as clean_sales keeps it) counts once, at the
+    first time any copy of it landed. lag_days is the days from the record's
+    date (when written YYYY-MM-DD and a real date) to that landing. Per
+    year_month: records, records landing more than `late_days` after their
+    date, and the largest lag. The first landing is found in the same
+    shuffle that removes duplicates.
+    """
+    lines = sales_lines(txn_lines, header, keep=True).select("landed_at", "value")
+    parsed = _parse(lines, keep=["landed_at"])
+    first = (parsed.where(is_valid(required, True))
+             .groupBy(*SALES_COLUMNS).agg(F.min("landed_at").alias("first_landed")))
+    day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")))
+    lag = F.datediff(F.to_date("first_landed"), F.to_date(day))
+    per_record = first.select(F.substring("date", 1, 7).alias("year_month"), lag.alias("lag_days"))
+    agg = per_record.groupBy("year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(F.col("lag_days") > late_days).cast("bigint").alias("late_records"),
+        F.max("lag_days").cast("bigint").alias("max_lag_days"),
+    )
+    return agg.orderBy("year_month")

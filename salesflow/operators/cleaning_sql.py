@@ -166,3 +166,18 @@ def _csv_field_sql(c: str) -> str:
 WRITE_RAW_CSV_SQL = (
     "SELECT " + " || ',' || ".join(_csv_field_sql(c) for c in SALES_COLUMNS) + " AS line FROM api_txn_rows"
 )
+
+LATE_ARRIVALS_SQL = f"""
+WITH first AS (
+  SELECT {_COLS}, min(landed_at) AS first_landed FROM ({PARSED_LINES_SQL}) AS t WHERE is_valid GROUP BY ALL
+), lagged AS (
+  SELECT substr(date, 1, 7) AS year_month,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN date_diff('day', CAST(try_strptime(date, '%Y-%m-%d') AS DATE), CAST(first_landed AS DATE)) END
+           AS lag_days
+  FROM first
+)
+SELECT year_month, count(*) AS records, count(*) FILTER (WHERE lag_days > 30) AS late_records,
+       max(lag_days) AS max_lag_days
+FROM lagged GROUP BY year_month ORDER BY year_month
+"""

@@ -267,3 +267,29 @@ def approx_unique_counts(cleaned: DataFrame, relative_sd: float = 0.01) -> DataF
         F.approx_count_distinct("product_name", relative_sd).cast("double").alias("approx_products"),
     )
     return agg.orderBy("year_month")
+
+
+# Customer segments by number of cleaned transactions: (label, fewest, most).
+CUSTOMER_SEGMENTS = [("one-time", 1, 1), ("repeat", 2, 4), ("frequent", 5, None)]
+
+
+def revenue_by_customer_segment(cleaned: DataFrame) -> DataFrame:
+    """Customers, transactions and revenue per activity segment (one-time, repeat, frequent).
+
+    Customers are totalled first (a hash aggregation that combines a very
+    active customer map-side), then the per-customer rows are folded into
+    the three segments; segments without customers are absent.
+    """
+    per_customer = cleaned.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), _money_sum().alias("rev"))
+    segment = None
+    for label, low, high in CUSTOMER_SEGMENTS:
+        cond = F.col("n") >= low if high is None else F.col("n").between(low, high)
+        segment = F.when(cond, F.lit(label)) if segment is None else segment.when(cond, F.lit(label))
+    order = F.expr("CASE segment " + " ".join(f"WHEN '{s}' THEN {i}" for i, (s, _, _) in enumerate(CUSTOMER_SEGMENTS)) + " END")
+    agg = per_customer.groupBy(segment.alias("segment")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.sum("rev").cast("double").alias("total_revenue"),
+    )
+    return agg.orderBy(order).select("segment", "customers", "transactions", "total_revenue")

@@ -173,3 +173,13 @@ DASHBOARD_PANELS_SQL = "SELECT panel, row_count FROM (" + " UNION ALL ".join(
         ("payment_share", PAYMENT_SHARE_SQL), ("top_products", TOP_PRODUCTS_SQL),
         ("top_states", _TOP_STATES_15_SQL),
     ])) + ") AS t ORDER BY k"
+
+REVENUE_BY_CUSTOMER_SEGMENT_SQL = f"""
+WITH per_customer AS (
+  SELECT customer_id, count(*) AS n, sum(revenue) AS rev FROM {_C} GROUP BY customer_id
+)
+SELECT CASE WHEN n = 1 THEN 'one-time' WHEN n <= 4 THEN 'repeat' ELSE 'frequent' END AS segment,
+       count(*) AS customers, CAST(sum(n) AS BIGINT) AS transactions, CAST(sum(rev) AS DOUBLE) AS total_revenue
+FROM per_customer GROUP BY 1
+ORDER BY CASE segment WHEN 'one-time' THEN 0 WHEN 'repeat' THEN 1 ELSE 2 END
+"""

@@ -420,3 +420,15 @@ def api_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = catalog_to_sales(spark, tables_dir)
         csv_io.write_csv(rows, path)
     return csv_io.read_csv(spark, path, SALES_SCHEMA)
+
+
+# Further reports ----------------------------------------------------------------------
+
+def revenue_by_customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, transactions and revenue per customer activity segment."""
+    return reports.revenue_by_customer_segment(_cleaned(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales month, how many cleaned records landed late and the largest lag in days."""
+    return cleaning.late_arrivals(_lines(spark, tables_dir))

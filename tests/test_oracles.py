@@ -19,7 +19,7 @@ ORDERED = {
     "order_status_analysis", "monthly_revenue", "monthly_revenue_by_category", "quantity_by_product",
     "count_by_category", "payment_share", "order_status_share", "top_products", "top_customers",
     "top_states", "top_cities", "lenient_top_categories", "lenient_top_states", "run_reports",
-    "dashboard_panels", "run_sales_reporting", "write_report_csv",
+    "dashboard_panels", "run_sales_reporting", "write_report_csv", "revenue_by_customer_segment", "late_arrivals",
 }
 
 # Queries that sum unrounded doubles: the last cent may differ with summation order.
@@ -81,6 +81,8 @@ CASES = {
     "write_report_csv": reports_sql.REVENUE_BY_STATE_SQL,
     "write_raw_csv": cleaning_sql.WRITE_RAW_CSV_SQL,
     "incremental_clean_by_landing": cleaning_sql.CLEAN_SALES_SQL,
+    "revenue_by_customer_segment": reports_sql.REVENUE_BY_CUSTOMER_SEGMENT_SQL,
+    "late_arrivals": cleaning_sql.LATE_ARRIVALS_SQL,
 }
 
 
