@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.numbers import round_half_even
 from salesflow.operators.indexing import dense_index, pick, uniform
-from salesflow.schema import SALES_COLUMNS
+from salesflow.schema import SALES_COLUMNS, SALES_SCHEMA
 
 # Payment methods of the sales generator.
 PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "UPI", "Net Banking", "Cash on Delivery"]
@@ -221,5 +221,5 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
 
 
 def generated_schema():
-    from salesflow.schema import SALES_SCHEMA
+    """The schema of generated sales rows."""
     return SALES_SCHEMA
