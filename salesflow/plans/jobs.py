@@ -386,17 +386,20 @@ def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw sales lines with defects, written once with a header; returns the numbered lines.
+    """A raw sales file with defects, generated once; returns its numbered lines.
 
-    The dataset is written only when it does not exist yet.
+    Only when nothing was generated before: the numbered lines are written as
+    a Parquet table, and from it the raw file as one text dataset, header
+    line first and lines in order. Later runs return the stored lines.
     """
-    path = job_dir(spark, "generate_raw_sales", tables_dir)
-    if latest_version(spark, path) is None:
+    root = job_dir(spark, "generate_raw_sales", tables_dir)
+    if latest_version(spark, f"{root}/file") is None:
         products, places = _lists(spark, tables_dir)
         n = _volume(spark, tables_dir, "txn_lines")
         dirty = generate.inject_defects(generate.generate_sales(spark, products, places, n, SEED), SEED)
-        csv_io.write_parquet(generate.raw_sales_lines(dirty, n), path)
-    return csv_io.read_parquet(spark, path)
+        csv_io.write_parquet(generate.raw_sales_lines(dirty, n), f"{root}/lines")
+        csv_io.write_text_lines(csv_io.read_parquet(spark, f"{root}/lines"), f"{root}/file")
+    return csv_io.read_parquet(spark, f"{root}/lines")
 
 
 def generated_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,6 +421,8 @@ def api_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "api_ingestion", tables_dir)
     if latest_version(spark, path) is None:
         rows = catalog_to_sales(spark, tables_dir)
+        if rows.isEmpty():
+            return rows
         csv_io.write_csv(rows, path)
     return csv_io.read_csv(spark, path, SALES_SCHEMA)
 

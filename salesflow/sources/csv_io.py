@@ -128,3 +128,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version)
+
+
+def write_text_lines(numbered: DataFrame, path: str, header: str = DEFAULT_HEADER) -> str:
+    """Write numbered (line_no, line) rows as one text dataset: the header line, then lines in order.
+
+    The lines are range-partitioned by line_no, so part files follow each
+    other in line order behind the header's own first part.
+    """
+    spark = numbered.sparkSession
+    head = spark.createDataFrame([(header,)], "line string").coalesce(1)
+    version = new_version(path)
+    head.unionByName(numbered.orderBy("line_no").select("line")).write.text(version)
+    return version
