@@ -25,8 +25,12 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On reading, an unquoted empty field is null and a quoted one ("") is the
+# empty string. Spark maps both to null when nullValue is the empty string,
+# so nullValue is set to a character that never occurs in a field.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -95,3 +95,24 @@ def test_catalog_to_sales(spark, lists):
     assert all((x["city"], x["state"]) in pairs for x in out.select("city", "state").distinct().collect())
     empty = generate.catalog_to_sales(spark, latest.limit(0), places, 10)
     assert empty.count() == 0
+
+
+def test_landed_api_file_reads_back_as_generated(spark):
+    from salesflow.plans import jobs
+    folder = data_dir("sf0.001")
+    landed = jobs.api_ingestion(spark, folder)
+    generated = jobs.catalog_to_sales(spark, folder)
+    assert landed.count() == spark.read.parquet(f"{folder}/api_txn_rows.parquet").count()
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, generated.collect()))
+    again = jobs.api_ingestion(spark, folder)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, landed.collect()))
+
+
+def test_generated_raw_file_is_stable_and_cleans(spark):
+    from salesflow.plans import jobs
+    folder = data_dir("sf0.001")
+    first = jobs.generate_raw_sales(spark, folder).collect()
+    second = jobs.generate_raw_sales(spark, folder).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, second))
+    audit = jobs.generated_cleaning_audit(spark, folder).collect()[0]
+    assert audit["raw_lines"] == len(first) and audit["final_rows"] <= audit["valid_rows"] <= audit["raw_lines"]
