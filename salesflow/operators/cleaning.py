@@ -289,6 +289,14 @@ def peek_cleaned_rows(cleaned: DataFrame, n: int = 3) -> DataFrame:
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def _first_landings(txn_lines: DataFrame, header: str, required: Sequence[str]) -> DataFrame:
+    """Each distinct valid record with its revenue and the first time any copy of it landed."""
+    lines = sales_lines(txn_lines, header, keep=True).select("landed_at", "value")
+    parsed = _parse(lines, keep=["landed_at"])
+    return (parsed.where(is_valid(required, True))
+            .groupBy(*SALES_COLUMNS).agg(F.min("landed_at").alias("first_landed"), F.first(_REVENUE).alias("revenue")))
+
+
 def late_arrivals(txn_lines: DataFrame, late_days: int = 30, header: str = DEFAULT_HEADER,
                   required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """How late cleaned records landed, per sales month.
@@ -300,10 +308,7 @@ def late_arrivals(txn_lines: DataFrame, late_days: int = 30, header: str = DEFAU
     date, and the largest lag. The first landing is found in the same
     shuffle that removes duplicates.
     """
-    lines = sales_lines(txn_lines, header, keep=True).select("landed_at", "value")
-    parsed = _parse(lines, keep=["landed_at"])
-    first = (parsed.where(is_valid(required, True))
-             .groupBy(*SALES_COLUMNS).agg(F.min("landed_at").alias("first_landed")))
+    first = _first_landings(txn_lines, header, required)
     day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")))
     lag = F.datediff(F.to_date("first_landed"), F.to_date(day))
     per_record = first.select(F.substring("date", 1, 7).alias("year_month"), lag.alias("lag_days"))
@@ -313,3 +318,18 @@ def late_arrivals(txn_lines: DataFrame, late_days: int = 30, header: str = DEFAU
         F.max("lag_days").cast("bigint").alias("max_lag_days"),
     )
     return agg.orderBy("year_month")
+
+
+def revenue_by_landing_month(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
+                             required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Records and revenue that each landing month added to the cleaned table.
+
+    A record counts in the month its first copy landed, so the months add up
+    to the cleaned table's totals and a re-delivered file adds nothing.
+    """
+    first = _first_landings(txn_lines, header, required)
+    agg = first.groupBy(F.date_format("first_landed", "yyyy-MM").alias("landing_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+    )
+    return agg.orderBy("landing_month")

@@ -181,3 +181,13 @@ SELECT year_month, count(*) AS records, count(*) FILTER (WHERE lag_days > 30) AS
        max(lag_days) AS max_lag_days
 FROM lagged GROUP BY year_month ORDER BY year_month
 """
+
+REVENUE_BY_LANDING_MONTH_SQL = f"""
+WITH first AS (
+  SELECT {_COLS}, min(landed_at) AS first_landed, any_value(revenue) AS revenue
+  FROM ({PARSED_LINES_SQL}) AS t WHERE is_valid GROUP BY ALL
+)
+SELECT strftime(first_landed, '%Y-%m') AS landing_month, count(*) AS records,
+       CAST(sum(revenue) AS DOUBLE) AS total_revenue
+FROM first GROUP BY 1 ORDER BY 1
+"""

@@ -437,3 +437,8 @@ def revenue_by_customer_segment(spark: SparkSession, tables_dir: str) -> DataFra
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sales month, how many cleaned records landed late and the largest lag in days."""
     return cleaning.late_arrivals(_lines(spark, tables_dir))
+
+
+def revenue_by_landing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and revenue each landing month added to the cleaned table."""
+    return cleaning.revenue_by_landing_month(_lines(spark, tables_dir))

@@ -20,6 +20,7 @@ ORDERED = {
     "count_by_category", "payment_share", "order_status_share", "top_products", "top_customers",
     "top_states", "top_cities", "lenient_top_categories", "lenient_top_states", "run_reports",
     "dashboard_panels", "run_sales_reporting", "write_report_csv", "revenue_by_customer_segment", "late_arrivals",
+    "revenue_by_landing_month",
 }
 
 # Queries that sum unrounded doubles: the last cent may differ with summation order.
@@ -83,6 +84,7 @@ CASES = {
     "incremental_clean_by_landing": cleaning_sql.CLEAN_SALES_SQL,
     "revenue_by_customer_segment": reports_sql.REVENUE_BY_CUSTOMER_SEGMENT_SQL,
     "late_arrivals": cleaning_sql.LATE_ARRIVALS_SQL,
+    "revenue_by_landing_month": cleaning_sql.REVENUE_BY_LANDING_MONTH_SQL,
 }
 
 
