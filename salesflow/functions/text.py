@@ -24,8 +24,15 @@ def col_sql(name: str) -> str:
 
 
 def strip_sql(x: str) -> str:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return f"btrim({x}, {_WS_LITERAL})"
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    Text that starts and ends with a printable ASCII character (never white
+    space) is returned as is, which skips the slower set-based trim for
+    almost every field. `x` is referenced three times, so pass a column or
+    another cheap expression.
+    """
+    return (f"CASE WHEN ascii({x}) BETWEEN 33 AND 126 AND ascii(right({x}, 1)) BETWEEN 33 AND 126 "
+            f"THEN {x} ELSE btrim({x}, {_WS_LITERAL}) END")
 
 
 def strip(x: str) -> Column:

@@ -50,14 +50,16 @@ def typed_records(df: DataFrame, text: dict[str, str], keep: Sequence[str]) -> D
     `text` maps each column to a SQL expression giving its raw text. Text is
     stripped of white space; quantity is a 64-bit integer; price, discount
     and rating are doubles read as Python reads them. A blank discount is
-    0.0; a blank or unreadable rating is null. Each stage is its own
-    projection over the previous one's columns, so every stripped field and
-    typed number is computed once per row; the values are not masked here,
-    so callers check well_formed.
+    0.0; a blank or unreadable rating is null. Stripping and typing are
+    separate projections with a generator between them, so Catalyst cannot
+    fold the stripping into every use of a field and each stripped field
+    and typed number is computed once per row; the values are not masked
+    here, so callers check well_formed.
     """
     kept = [col_sql(c) for c in keep]
-    stripped = df.selectExpr(*kept, "well_formed",
-                             *[f"{strip_sql(text[c])} AS {col_sql(c)}" for c in SALES_COLUMNS])
+    raw = df.selectExpr(*kept, "well_formed", *[f"{text[c]} AS {col_sql(c)}" for c in SALES_COLUMNS])
+    stripped = _barrier(raw.selectExpr(*kept, "well_formed",
+                                       *[f"{strip_sql(col_sql(c))} AS {col_sql(c)}" for c in SALES_COLUMNS]), keep)
     d = col_sql("discount")
     numbers = {
         "quantity": parse_long_sql(col_sql("quantity")),
