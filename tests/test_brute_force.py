@@ -81,3 +81,34 @@ def test_csv_reading_equals_python_csv(raw, values):
     expected = collections.Counter(tuple((next(csv.reader([v])) + [""] * 14)[:14]) for v in values if v)
     got = collections.Counter(tuple(x) for x in lenient.scan_sales_csv(scan_sales_lines(raw)).collect())
     assert got == expected
+
+
+def python_lenient(values):
+    rows = []
+    for v in values:
+        if not v:
+            continue
+        rec = dict(zip(SALES_COLUMNS, (next(csv.reader([v])) + [""] * 14)[:14]))
+        if not (rec["date"] and rec["quantity"] and rec["unit_price"]):
+            continue
+        nums = [_float(rec["quantity"].strip()), _float(rec["unit_price"].strip()),
+                0.0 if rec["discount"] == "" else _float(rec["discount"].strip())]
+        if any(x is None or not math.isfinite(x) for x in nums):
+            continue
+        rows.append((rec, nums[0] * nums[1] * (1 - nums[2])))
+    return rows
+
+
+def test_lenient_policy_equals_python_rules(raw, values):
+    expected = python_lenient(values)
+    kept = lenient.lenient_sales(lenient.scan_sales_csv(scan_sales_lines(raw)))
+    (summary,) = lenient.lenient_summary(kept).collect()
+    assert summary["row_count"] == len(expected)
+    assert summary["total_revenue"] == pytest.approx(round(sum(r for _, r in expected), 2), abs=0.011)
+    by_state = collections.defaultdict(float)
+    for rec, r in expected:
+        by_state[rec["state"]] += r
+    top = sorted(by_state.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    got = [(x["state"], x["total_revenue"]) for x in lenient.lenient_top_states(kept).collect()]
+    assert [s for s, _ in got] == [s for s, _ in top]
+    assert [v for _, v in got] == pytest.approx([v for _, v in top], abs=0.01)
