@@ -291,8 +291,8 @@ def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the state revenue report under its name and return it read back by name."""
     root = job_dir(spark, "write_report_csv", tables_dir)
-    csv_io.write_report_csv(revenue_by_state(spark, tables_dir), root, "by_state")
-    return csv_io.read_report_csv(spark, root, "by_state", reporting.REPORT_SCHEMAS["by_state"])
+    csv_io.write_report_csv(revenue_by_state(spark, tables_dir), root, "revenue_by_state")
+    return csv_io.read_report_csv(spark, root, "revenue_by_state", reporting.REPORT_SCHEMAS["by_state"])
 
 
 def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
