@@ -66,11 +66,12 @@ def spread(df: DataFrame) -> DataFrame:
     position in its split: a scan split always yields the same rows in the
     same order, so the placement is repeatable when a task is retried, it
     needs no sort (unlike round-robin), it reads no extra columns, and even
-    many identical rows are spread evenly. An input already split wider
-    than the default parallelism is left alone.
+    many identical rows are spread evenly. An input that already keeps at
+    least half of the cores busy is left alone, since the shuffle would
+    cost more than the idle cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
     return df
 
