@@ -47,6 +47,16 @@ NEGATIVE_PRICE_RATE = 0.02
 BLANK_CATEGORY_RATE = 0.05
 
 
+# Generated rows per task.
+ROWS_PER_TASK = 5_000_000
+
+
+def _row_ids(spark: SparkSession, n: int) -> DataFrame:
+    """Row numbers 1..n as `i`, in enough partitions that each holds about ROWS_PER_TASK rows."""
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
+    return spark.range(1, n + 1, numPartitions=parts).withColumnRenamed("id", "i")
+
+
 def _choose(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
 
@@ -83,7 +93,7 @@ def generate_sales(spark: SparkSession, products: DataFrame, places: DataFrame,
     n_places = places_idx.count()
     prods = _indexed_products(products)
 
-    rows = spark.range(1, n + 1).withColumnRenamed("id", "i")
+    rows = _row_ids(spark, n)
     key = F.col("i")
     base = rows.select(
         "i",
@@ -188,7 +198,7 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
     n_states = states.count()
     cities = dense_index(places.select("state", "city").distinct(), ["city"], "ct_idx", within=["state"])
     cities = cities.withColumnRenamed("_group_size", "ct_count")
-    rows = spark.range(1, n + 1).withColumnRenamed("id", "i")
+    rows = _row_ids(spark, n)
     key = F.col("i")
     base = rows.select(
         "i",
