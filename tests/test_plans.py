@@ -32,3 +32,9 @@ def test_incremental_batch_filter_reaches_the_scan(spark):
 def test_reports_aggregate_partially_before_shuffling(spark):
     p = plan(jobs.top_customers(spark, data_dir("sf0.001")))
     assert "partial_sum" in p and "partial_first" in p
+
+
+def test_command_line_lists_every_job():
+    from salesflow.__main__ import job_names
+    names = job_names()
+    assert "clean_sales" in names and "run_sales_reporting" in names and len(names) >= 60
