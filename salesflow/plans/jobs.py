@@ -282,7 +282,7 @@ def api_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Writers and end-to-end runs -------------------------------------------------
 
 def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleaned table as CSV (overwriting) and return it read back."""
+    """Write the cleaned table as CSV (replacing the earlier version) and return it read back."""
     path = job_dir(spark, "write_cleaned_csv", tables_dir)
     csv_io.write_cleaned_csv(_cleaned(spark, tables_dir), path)
     return csv_io.read_cleaned_csv(spark, path)
@@ -360,8 +360,15 @@ def incremental_clean_by_landing(spark: SparkSession, tables_dir: str) -> DataFr
 SEED = 42
 
 
+# Records generated when there is no landed feed to size the data by.
+DEFAULT_RECORDS = 15000
+
+
 def _volume(spark: SparkSession, tables_dir: str, table: str) -> int:
-    """Rows in a landed table: generated test data is sized like the real feed."""
+    """Rows in a landed table: generated test data is sized like the real feed (a default without one)."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if not path_exists(spark, path):
+        return DEFAULT_RECORDS
     return read_table(spark, tables_dir, table).count()
 
 
