@@ -79,3 +79,14 @@ def test_incremental_cleaning_resumes_without_loss_or_repeats(spark, scratch_dir
     expected = cleaning.clean_sales(txn)
     assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
     assert table.count() == 3
+
+
+def test_reporting_run_generates_raw_lines_when_none_landed(spark, scratch_dir):
+    from conftest import data_dir
+    from salesflow.plans import jobs
+    for table in ("product_list", "places"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    summary = dict((r["metric"], r["value"]) for r in jobs.run_sales_reporting(spark, scratch_dir).collect())
+    audit = jobs.generated_cleaning_audit(spark, scratch_dir).collect()[0]
+    assert audit["raw_lines"] > jobs.DEFAULT_RECORDS
+    assert summary["Total Transactions"] == audit["final_rows"]
