@@ -335,3 +335,32 @@ def revenue_by_landing_month(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
         F.sum("revenue").cast("double").alias("total_revenue"),
     )
     return agg.orderBy("landing_month")
+
+
+# Rules a rejected line can fail, in the order they are checked.
+REJECTION_RULES = ["malformed", "missing_field", "quantity", "unit_price", "discount", "rating", "revenue"]
+
+
+def rejected_lines_by_reason(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
+                             required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Rejected raw lines per landed file and first failed rule, to trace bad deliveries.
+
+    The rules are checked in REJECTION_RULES order and a line is counted
+    under the first it fails; summed over rules and files the counts equal
+    cleaning_audit's dropped_rows. Counts combine map-side per file.
+    """
+    parsed = _parse(sales_lines(txn_lines, header, keep=True).select("src_file", "value"), keep=["src_file"])
+    missing = " OR ".join(f"length({col_sql(c)}) = 0" for c in required)
+    reason = F.expr(
+        "CASE WHEN NOT `well_formed` THEN 'malformed' "
+        f"WHEN {missing} THEN 'missing_field' "
+        "WHEN NOT coalesce(`quantity` >= 1, false) THEN 'quantity' "
+        "WHEN NOT coalesce(NOT isnan(`unit_price`) AND `unit_price` > 0 AND `unit_price` < double('Infinity'), false) "
+        "THEN 'unit_price' "
+        "WHEN NOT coalesce(NOT isnan(`discount`) AND `discount` >= 0 AND `discount` <= 1, false) THEN 'discount' "
+        "WHEN NOT (`rating` IS NULL OR (NOT isnan(`rating`) AND `rating` >= 1 AND `rating` <= 5)) THEN 'rating' "
+        f"ELSE 'revenue' END"
+    )
+    rejected = parsed.where(~is_valid(required, True)).select("src_file", reason.alias("reason"))
+    counts = rejected.groupBy("src_file", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    return counts.orderBy("src_file", "reason")

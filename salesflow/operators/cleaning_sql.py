@@ -191,3 +191,17 @@ SELECT strftime(first_landed, '%Y-%m') AS landing_month, count(*) AS records,
        CAST(sum(revenue) AS DOUBLE) AS total_revenue
 FROM first GROUP BY 1 ORDER BY 1
 """
+
+REJECTED_LINES_BY_REASON_SQL = f"""
+SELECT src_file,
+       CASE WHEN NOT well_formed THEN 'malformed'
+            WHEN {" OR ".join(f"length({c}) = 0" for c in _STRINGS)} THEN 'missing_field'
+            WHEN NOT coalesce(quantity >= 1, false) THEN 'quantity'
+            WHEN NOT coalesce(NOT isnan(unit_price) AND unit_price > 0 AND NOT isinf(unit_price), false) THEN 'unit_price'
+            WHEN NOT coalesce(NOT isnan(discount) AND discount >= 0 AND discount <= 1, false) THEN 'discount'
+            WHEN NOT (rating IS NULL OR (NOT isnan(rating) AND rating >= 1 AND rating <= 5)) THEN 'rating'
+            ELSE 'revenue' END AS reason,
+       count(*) AS lines
+FROM ({PARSED_LINES_SQL}) AS t WHERE NOT is_valid
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

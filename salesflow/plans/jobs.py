@@ -449,3 +449,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_landing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and revenue each landing month added to the cleaned table."""
     return cleaning.revenue_by_landing_month(_lines(spark, tables_dir))
+
+
+def rejected_lines_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw lines per landed file and first failed rule."""
+    return cleaning.rejected_lines_by_reason(_lines(spark, tables_dir))
