@@ -293,3 +293,27 @@ def revenue_by_customer_segment(cleaned: DataFrame) -> DataFrame:
         F.sum("rev").cast("double").alias("total_revenue"),
     )
     return agg.orderBy(order).select("segment", "customers", "transactions", "total_revenue")
+
+
+def payment_method_trend(cleaned: DataFrame) -> DataFrame:
+    """Each payment method's share of a month's transactions and revenue, per month.
+
+    One aggregation per (month, method); the shares are windows over each
+    month's handful of aggregated rows. Percentages are rounded to one
+    decimal, half to even on the double.
+    """
+    agg = cleaned.groupBy(year_month(F.col("date")).alias("year_month"), "payment_method").agg(
+        F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
+        _money_sum().alias("rev"),
+    )
+
+    def share(x: str) -> Column:
+        ratio = (f"try_divide(100.0D * CAST(`{x}` AS DOUBLE), "
+                 f"CAST(sum(`{x}`) OVER (PARTITION BY year_month) AS DOUBLE))")
+        return F.expr(round_half_even_sql(ratio, 1))
+    return agg.select(
+        "year_month", "payment_method", "transaction_count",
+        F.col("rev").cast("double").alias("total_revenue"),
+        share("transaction_count").alias("transaction_pct"),
+        share("rev").alias("revenue_pct"),
+    ).orderBy("year_month", "payment_method")

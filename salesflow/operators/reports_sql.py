@@ -183,3 +183,14 @@ SELECT CASE WHEN n = 1 THEN 'one-time' WHEN n <= 4 THEN 'repeat' ELSE 'frequent'
 FROM per_customer GROUP BY 1
 ORDER BY CASE segment WHEN 'one-time' THEN 0 WHEN 'repeat' THEN 1 ELSE 2 END
 """
+
+PAYMENT_METHOD_TREND_SQL = f"""
+WITH m AS (
+  SELECT substr(date, 1, 7) AS year_month, payment_method, count(*) AS transaction_count, sum(revenue) AS rev
+  FROM {_C} GROUP BY 1, 2
+)
+SELECT year_month, payment_method, transaction_count, CAST(rev AS DOUBLE) AS total_revenue,
+       CAST(printf('%.1f', 100.0 * transaction_count / nullif(sum(transaction_count) OVER (PARTITION BY year_month), 0)) AS DOUBLE) AS transaction_pct,
+       CAST(printf('%.1f', 100.0 * CAST(rev AS DOUBLE) / nullif(CAST(sum(rev) OVER (PARTITION BY year_month) AS DOUBLE), 0)) AS DOUBLE) AS revenue_pct
+FROM m ORDER BY 1, 2
+"""

@@ -454,3 +454,8 @@ def revenue_by_landing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw lines per landed file and first failed rule."""
     return cleaning.rejected_lines_by_reason(_lines(spark, tables_dir))
+
+
+def payment_method_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment method's monthly share of transactions and revenue."""
+    return reports.payment_method_trend(_cleaned(spark, tables_dir))

@@ -20,7 +20,7 @@ ORDERED = {
     "count_by_category", "payment_share", "order_status_share", "top_products", "top_customers",
     "top_states", "top_cities", "lenient_top_categories", "lenient_top_states", "run_reports",
     "dashboard_panels", "run_sales_reporting", "write_report_csv", "revenue_by_customer_segment", "late_arrivals",
-    "revenue_by_landing_month", "rejected_lines_by_reason",
+    "revenue_by_landing_month", "rejected_lines_by_reason", "payment_method_trend",
 }
 
 # Queries that sum unrounded doubles: the last cent may differ with summation order.
@@ -86,6 +86,7 @@ CASES = {
     "late_arrivals": cleaning_sql.LATE_ARRIVALS_SQL,
     "revenue_by_landing_month": cleaning_sql.REVENUE_BY_LANDING_MONTH_SQL,
     "rejected_lines_by_reason": cleaning_sql.REJECTED_LINES_BY_REASON_SQL,
+    "payment_method_trend": reports_sql.PAYMENT_METHOD_TREND_SQL,
 }
 
 
