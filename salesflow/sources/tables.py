@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,17 +17,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Folders made for local sessions that name no spark.checkpoint.dir, by application.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Jobs that write tables put them under this folder, so that every executor
-    can reach them and they outlive any one machine.
+    can reach them and they outlive any one machine. The setting is fixed
+    when the session starts; a local session without it gets a folder of
+    its own, while a cluster session without it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        # A local session runs on one machine, so a folder of its own is shared by all its tasks.
+        app = spark.sparkContext.applicationId
+        base = _LOCAL_DIRS.setdefault(app, tempfile.mkdtemp(prefix="salesflow-"))
     return base.rstrip("/")
 
 
