@@ -143,3 +143,15 @@ def test_api_records(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SALES_COLUMNS))
     out = cleaning.clean_records(df).collect()
     assert len(out) == 2 and {r["discount"] for r in out} == {0.10, 0.0}
+
+
+def test_audit_by_file_counts_deliveries_and_header_only_files(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [("a.csv", 1, DEFAULT_HEADER, t1), ("a.csv", 2, line(), t1), ("a.csv", 3, "bad", t1),
+            ("a.csv", 1, DEFAULT_HEADER, t2), ("a.csv", 2, line(), t2),          # the same file delivered again
+            ("b.csv", 1, DEFAULT_HEADER + "\r", t1)]                             # a file holding only its header
+    df = spark.createDataFrame(rows, "src_file string, line_no bigint, line string, landed_at timestamp_ntz")
+    got = {r["src_file"]: tuple(r)[1:] for r in cleaning.cleaning_audit_by_file(df).collect()}
+    assert got == {"a.csv": (2, 3, 2, 1), "b.csv": (1, 0, 0, 0)}
+    audit = cleaning.cleaning_audit(df).collect()[0]
+    assert (audit["raw_lines"], audit["valid_rows"]) == (3, 2)
