@@ -37,7 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         # A local session runs on one machine, so a folder of its own is shared by all its tasks.
         app = spark.sparkContext.applicationId
-        base = _LOCAL_DIRS.setdefault(app, tempfile.mkdtemp(prefix="salesflow-"))
+        if app not in _LOCAL_DIRS:
+            _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="salesflow-")
+        base = _LOCAL_DIRS[app]
     return base.rstrip("/")
 
 
