@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.storage import written
-from salesflow.llm.token_cache import load_encoder
+from salesflow.llm.token_cache import load_encoder, narrow, widen
 
 LENGTH = 4096
 # Buckets of a queue, and of the rounds: each is summed by one task, and as many totals by another.
@@ -45,16 +45,6 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return rows.withColumn("n", F.expr("(length(ids) - 1) div if(substring(ids, 1, 1) = X'02', 2, 4)"))
 
 
-def narrow(ids: bytes) -> bytes:
-    """Ids of four bytes each, as two bytes where all fit, after a byte with the width."""
-    wide = np.frombuffer(ids, "<u4")
-    return b"\x02" + wide.astype("<u2").tobytes() if wide.max(initial=0) < 65536 else b"\x04" + ids
-
-
-def widen(ids: bytes) -> np.ndarray:
-    return np.frombuffer(ids, f"<u{ids[0]}", offset=1).astype("<u4")
-
-
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH,
          mixture: dict[str, float] | None = None) -> DataFrame:
     """One row per piece of a document: where it stands in which sequence, with its ids.

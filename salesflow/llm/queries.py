@@ -7,12 +7,17 @@ Tokenizer files come from the folder named by TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import line_dedup, packing, quality_rules, secret_scan, simhash_dedup
+from salesflow.llm import (byte_bpe, chat_format, html_text, line_dedup, packing, quality_rules, secret_scan,
+                           simhash_dedup, token_files, top_search)
+from salesflow.llm.storage import work_path
 from salesflow.sources.tables import read_table
 
 
@@ -37,6 +42,52 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, written to token files and read back from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    manifest = token_files.write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), 0, work_path(docs, "token-files"))
+    return token_files.read_tokens(manifest).select(
+        "doc_id", "start", F.expr("cast(length(ids) div 4 AS bigint) AS n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches, by inner product, of every vector whose id is divisible by 20."""
+    return top_search.top_matches(read_table(spark, tables_dir, "embeddings"), k=20, is_query="vec_id % 20 = 0")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+
+    @F.pandas_udf("string")
+    def digest(ids: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(" ".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
+                          for x in ids])
+
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return ids.select("doc_id", F.expr("cast(length(ids) div 4 AS bigint) AS n_tokens"), digest("ids").alias("ids_sha256"),
+                      F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain text turns and digest what is read back from the result."""
+    messages = conversations.withColumn("parts", chat_format.text_parts(F.col("text")))
+    chats = chat_format.format_chats(messages).select("conv_id", "segments", chat_format.formatted().alias("chat"))
+    read = chats.select("conv_id", F.length("chat").cast("bigint").alias("formatted_chars"),
+                        chat_format.read_turns(F.col("chat")).alias("turns"),
+                        chat_format.unescape_each(F.expr("filter(segments, s -> s.loss)")).alias("learnt"))
+    turn_text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turn_text, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its text after line deduplication, and how many code points went."""
     docs = read_table(spark, tables_dir, "documents")
