@@ -75,7 +75,10 @@ def money_sql(x: str) -> str:
 
     Null when the amount is null, not finite, or does not fit decimal(18,2).
     """
-    return f"CASE WHEN {_finite_sql(x)} THEN try_cast(format_number({x}, '0.00') AS DECIMAL(18,2)) END"
+    cents = "try_cast(format_number({}, '0.00') AS DECIMAL(18,2))".format
+    # Of large amounts only the fraction is formatted, which is exact; formatting the whole would round its last digits.
+    large = f"try_cast(CAST(floor({x}) AS DECIMAL(20,0)) + {cents(f'({x}) - floor({x})')} AS DECIMAL(18,2))"
+    return f"CASE WHEN NOT {_finite_sql(x)} THEN NULL WHEN abs({x}) < 1e12D THEN {cents(x)} ELSE {large} END"
 
 
 def round_half_even_sql(x: str, digits: int) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.functions.numbers import parse_double_sql, round_half_even
 from salesflow.functions.text import pad_id, strip_sql, title_case
@@ -24,7 +25,10 @@ def decode_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     `dedupe` False keeps stored copies, for consumers that are insensitive to them.
     """
     unique = payloads.dropDuplicates(["payload_id"]) if dedupe else payloads
-    decoded = unique.select("payload_id", "fetched_at", F.from_json("body", CATALOG_BODY).alias("j"))
+    decoded = unique.select("payload_id", "fetched_at", F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(CATALOG_BODY), {"allowSingleQuotes": "false"}).alias("j"))
+    # In brackets, text behind the object makes the whole invalid or a second element.
+    decoded = decoded.select("payload_id", "fetched_at", F.when(F.size("j") == 1, F.col("j")[0]).alias("j"))
     return decoded.select("payload_id", "fetched_at", F.col("j.products").alias("products"))
 
 

@@ -64,7 +64,7 @@ def typed_records(df: DataFrame, text: dict[str, str], keep: Sequence[str]) -> D
     numbers = {
         "quantity": parse_long_sql(col_sql("quantity")),
         "unit_price": parse_double_sql(col_sql("unit_price")),
-        "discount": f"CASE WHEN {d} = '' THEN 0.0D ELSE {parse_double_sql(d)} END",
+        "discount": f"CASE WHEN {d} = '' THEN 0.0D ELSE 0.0D + {parse_double_sql(d)} END",  # -0.0 becomes 0.0
         "rating": parse_double_sql(col_sql("rating")),
     }
     typed = stripped.selectExpr(*kept, "well_formed",
@@ -191,6 +191,8 @@ def cleaning_audit(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
     """
     parsed = _parse(sales_lines(txn_lines, header, keep=False))
     flagged = parsed.select(is_valid(required, True).alias("_valid"), *SALES_COLUMNS)
+    # Only the number of rejected lines matters, so they share one group.
+    flagged = flagged.select("_valid", *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in SALES_COLUMNS])
     groups = flagged.groupBy("_valid", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     totals = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("raw_lines"),

@@ -2,7 +2,7 @@
 
 `dense_index` numbers rows 0..n-1 without moving every row to one task:
 rows are grouped into hash buckets of their key, the bucket sizes (one
-number per bucket, a bounded table that is safe to broadcast) give each
+number per bucket, a table of bounded size) give each
 bucket its offset, and rows are numbered within their bucket in parallel.
 
 `uniform` gives a repeatable draw in [0, 1) per row and purpose from a
@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest offsets table (one row per bucket) that row numbering broadcasts.
-BROADCAST_BUCKETS = 100_000
-
 _BITS = 53
 _MASK = (1 << _BITS) - 1
 
@@ -56,9 +53,6 @@ def dense_index(df: DataFrame, keys: list[str], name: str = "idx", buckets: int
     offsets = sizes.select(*groups, "_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"),
                            F.sum("_size").over(Window.partitionBy(*groups)).alias("_group_size"))
     position = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*keys)) - 1
-    # Without groups the offsets table has exactly `buckets` rows: broadcast it
-    # up to BROADCAST_BUCKETS rows and leave larger ones to a shuffled join.
-    small = not groups and buckets <= BROADCAST_BUCKETS
-    numbered = keyed.join(F.broadcast(offsets) if small else offsets, [*groups, "_bucket"])
+    numbered = keyed.join(offsets, [*groups, "_bucket"])
     out = numbered.withColumn(name, (F.col("_offset") + position).cast("bigint"))
     return out.drop("_bucket", "_offset")

@@ -28,6 +28,10 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# As many fields as a record has; a quoted one may hold commas, and an open quote runs to the line's end.
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|$))?+[^,]*+'
+FIRST_FIELDS = f"^(?:{_FIELD},){{{len(SALES_COLUMNS) - 1}}}{_FIELD}"
+
 
 def scan_sales_csv(lines: DataFrame) -> DataFrame:
     """Each non-empty `value` line as one CSV record of 14 header-named strings.
@@ -35,7 +39,9 @@ def scan_sales_csv(lines: DataFrame) -> DataFrame:
     Missing fields are empty strings and fields beyond 14 are ignored;
     no value is null.
     """
-    record = F.from_csv(F.col("value"), F.lit(_TEXT_DDL), CSV_OPTIONS)
+    # The CSV parser fails on lines of very many fields, so it gets no more than it needs.
+    value = F.coalesce(F.nullif(F.regexp_extract("value", FIRST_FIELDS, 0), F.lit("")), F.col("value"))
+    record = F.from_csv(value, F.lit(_TEXT_DDL), CSV_OPTIONS)
     parsed = lines.where(F.length("value") > 0).select(record.alias("r"))
     return parsed.select(*[F.coalesce(F.col(f"r.{c}"), F.lit("")).alias(c) for c in SALES_COLUMNS])
 
@@ -92,19 +98,20 @@ def lenient_report(lenient: DataFrame) -> DataFrame:
     'summary' holds the record count and the total revenue; 'category' and
     'state' hold the top five groups with revenue rounded to cents.
     """
-    summary = lenient_summary(lenient).select(F.expr(
-        "stack(2, 'summary', 1L, 'transactions', CAST(row_count AS DOUBLE), "
-        "'summary', 2L, 'revenue', total_revenue) AS (section, rank, label, value)"
-    ))
-    parts = [summary]
-    for section, key in (("category", "category"), ("state", "state")):
-        top = _top5(lenient, key)
-        rank = F.row_number().over(Window.orderBy(F.desc("total_revenue"), key)).cast("bigint")
-        parts.append(top.select(
-            F.lit(section).alias("section"), rank.alias("rank"), F.col(key).alias("label"),
-            round_half_even("total_revenue", 2).alias("value"),
-        ))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sets = lenient.groupingSets([[], ["category"], ["state"]], "category", "state").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
+    totals = sets.select("level", F.coalesce("category", "state").alias("label"), "n", "revenue")
+    # Without records there is no total row to report zeros in.
+    zeros = lenient.sparkSession.range(1).selectExpr("3L AS level", "CAST(NULL AS STRING) AS label", "0L AS n", "0.0D AS revenue")
+    totals = totals.union(zeros).groupBy("level", "label").agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
+    order = Window.partitionBy("level").orderBy(F.desc("revenue"), "label")
+    top = totals.withColumn("rank", F.row_number().over(order).cast("bigint")).where("rank <= 5")
+    return top.withColumn("value", round_half_even("revenue", 2)).selectExpr("""inline(
+        CASE level
+        WHEN 3 THEN array(named_struct('section', 'summary', 'rank', 1L, 'label', 'transactions', 'value', CAST(n AS DOUBLE)),
+                          named_struct('section', 'summary', 'rank', 2L, 'label', 'revenue', 'value', value))
+        ELSE array(named_struct('section', if(level = 1, 'category', 'state'), 'rank', rank, 'label', label, 'value', value))
+        END)""")
 
 
 def lenient_vs_strict_reconciliation(lenient: DataFrame, strict_summary: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ the earlier output for readers (see `sources.versions`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,10 @@ def with_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned transaction table."""
-    return _cleaned(spark, tables_dir)
+    """Write the cleaned transaction table as CSV with a header, and return it read back."""
+    path = job_dir(spark, "clean_sales", tables_dir)
+    csv_io.write_cleaned_csv(_cleaned(spark, tables_dir), path)
+    return csv_io.read_cleaned_csv(spark, path)
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,14 +273,27 @@ def normalize_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of every catalogue product."""
-    return catalog.latest_catalog_products(normalize_catalog(spark, tables_dir))
+    """Merge all landed responses into a catalogue of this run and return the latest version of every product."""
+    return upsert_catalog(spark, _payloads(spark, tables_dir),
+                          f"{job_dir(spark, 'latest_catalog_products', tables_dir)}/{uuid.uuid4().hex}")
+
+
+def upsert_catalog(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
+    """Merge landed responses into the catalogue stored at `path`, if there is one, and return it."""
+    # Stored copies of a response change no minimum, so bodies need no shuffle to drop them.
+    landed = catalog.normalize_catalog(catalog.scan_product_catalog(payloads, dedupe=False))
+    stored = csv_io.read_parquet(spark, path)
+    merged = (catalog.latest_catalog_products(landed, keep_payload_id=True) if stored is None
+              else catalog.merge_latest(stored, landed))
+    csv_io.write_parquet(merged, path)
+    return csv_io.read_parquet(spark, path).drop("payload_id")
 
 
 def api_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API sales whose price is not a catalogue price of their product."""
     return catalog.api_price_check(read_table(spark, tables_dir, "api_txn_rows"),
-                                   normalize_catalog(spark, tables_dir))
+                                   catalog.normalize_catalog(catalog.scan_product_catalog(
+                                       _payloads(spark, tables_dir), dedupe=False)))
 
 
 # Writers and end-to-end runs -------------------------------------------------

@@ -83,21 +83,16 @@ def dashboard_panels(cleaned: DataFrame) -> dict[str, DataFrame]:
 
 
 def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str) -> DataFrame:
-    """Row count of every table, as (label, row_count) rows in the given order.
+    """Write every table in full, and return its row count as (label, row_count) in the given order.
 
-    All counts run as one Spark job over a union, so the shared input is
-    computed once and its shuffle output reused by every branch.
+    Each table is written to the shared folder with all its columns, and the
+    counts are those of the written tables.
     """
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(i).alias("_i"), F.lit(name).alias(label), "row_count")
-             for i, (name, df) in enumerate(tables.items())]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = union.collect()
-    ordered = sorted(rows, key=lambda r: r["_i"])
-    schema = _schema((label, _S), ("row_count", _L))
-    return spark.createDataFrame([(r[label], r["row_count"]) for r in ordered], schema)
+    sizes = []
+    for name, df in tables.items():
+        with staged(df, name) as table:
+            sizes.append((name, table.count()))
+    return spark.createDataFrame(sizes, _schema((label, _S), ("row_count", _L)))
 
 
 def report_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:

@@ -70,23 +70,22 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+PARSE_PARTITIONS = "salesflow.parsePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    Parsing raw lines is CPU-bound and runs where the scan runs, so a landing
-    folder of one or two large unsplittable files would be parsed by one or
-    two tasks. Such an input is redistributed once by a hash of each row's
-    position in its split: a scan split always yields the same rows in the
-    same order, so the placement is repeatable when a task is retried, it
-    needs no sort (unlike round-robin), it reads no extra columns, and even
-    many identical rows are spread evenly. An input that already keeps at
-    least half of the cores busy is left alone, since the shuffle would
-    cost more than the idle cores.
+    """Spread raw lines over as many partitions as the session setting `salesflow.parsePartitions` says.
+
+    Parsing is CPU-bound and runs where the scan runs, which suits inputs of
+    many splits: without the setting they stay as they are. Set it where one
+    or two large unsplittable files land, so that all cores share the work.
+    Rows are placed by a hash of their position in their split, which is
+    repeatable when a task is retried and even for many identical rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() <= cores:
-        return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if partitions is None:
+        return df
+    return df.repartition(int(partitions), F.xxhash64(F.monotonically_increasing_id()))
 
 
 @contextmanager

@@ -9,9 +9,9 @@ from salesflow.operators import cleaning
 from salesflow.schema import DEFAULT_HEADER, SALES_COLUMNS
 from salesflow.sources.lines import scan_sales_lines
 
-# A made-up transaction; each case below changes one field of it.
-BASE = ["TXN0000001", "2024-03-15", "CUST00001", "PROD12345", "Laptop Pro 15", "Electronics",
-        "2", "1299.99", "0.10", "Credit Card", "New York", "New York", "Delivered", "4.5"]
+# A transaction written for this test; each case below changes one field of it.
+BASE = ["S-2001", "2023-08-09", "C-55", "P-77", "Copper Kettle", "Kitchen",
+        "3", "42.5", "0.20", "Wallet", "Reno", "Nevada", "Shipped", "3.5"]
 
 
 def line(**changes):
@@ -33,16 +33,16 @@ def parsed(spark, lines):
 
 def test_parse_base_line(spark):
     (r,) = parsed(spark, [line()])
-    assert r["well_formed"] and r["quantity"] == 2 and r["unit_price"] == 1299.99
-    assert r["discount"] == 0.10 and r["rating"] == 4.5 and r["product_name"] == "Laptop Pro 15"
+    assert r["well_formed"] and r["quantity"] == 3 and r["unit_price"] == 42.5
+    assert r["discount"] == 0.20 and r["rating"] == 3.5 and r["product_name"] == "Copper Kettle"
 
 
 def test_parse_defects(spark):
     rows = parsed(spark, [
         "a,b,c",                                   # cut to three fields
         line(quantity="abc"), line(discount=""), line(rating=""), line(rating="nan"),
-        line(quantity="2.0"), line(product_name='"Pro, 15"'), "",
-        line(city=" \tNew York　 "),
+        line(quantity="2.0"), line(product_name='"Kettle, red"'), "",
+        line(city=" \tReno　 "),
     ])
     assert not rows[0]["well_formed"] and rows[0]["transaction_id"] is None
     assert rows[1]["quantity"] is None
@@ -51,7 +51,7 @@ def test_parse_defects(spark):
     assert rows[4]["rating"] != rows[4]["rating"]
     assert rows[5]["quantity"] is None
     assert not rows[6]["well_formed"] and not rows[7]["well_formed"]
-    assert rows[8]["city"] == "New York"
+    assert rows[8]["city"] == "Reno"
 
 
 RULES = [
@@ -96,8 +96,8 @@ def test_revenue_examples(spark):
 
 
 def test_headers_duplicates_and_conflicts(spark):
-    raw = [DEFAULT_HEADER, line(), DEFAULT_HEADER, line(discount="0.1"), line(discount="0.10\r"),
-           line(quantity="3"), " " + DEFAULT_HEADER, line(discount="-0"), line(discount="0.0")]
+    raw = [DEFAULT_HEADER, line(), DEFAULT_HEADER, line(discount="0.2"), line(discount="0.20\r"),
+           line(quantity="7"), " " + DEFAULT_HEADER, line(discount="-0"), line(discount="0.0")]
     df = txn_lines(spark, raw)
     assert scan_sales_lines(df).count() == 7
     cleaned = cleaning.clean_sales(df)
@@ -107,7 +107,7 @@ def test_headers_duplicates_and_conflicts(spark):
     groups = cleaning.duplicate_groups(cleaning.validate_sales(cleaning.parse_sales(scan_sales_lines(df))))
     assert sorted(r["copies"] for r in groups.collect()) == [2, 3]
     conflicts = cleaning.transaction_id_conflicts(cleaned).collect()
-    assert [(r["transaction_id"], r["row_count"]) for r in conflicts] == [("TXN0000001", 3)]
+    assert [(r["transaction_id"], r["row_count"]) for r in conflicts] == [("S-2001", 3)]
     rejected = cleaning.quarantine_rejected_lines(df).collect()
     assert [(r["line_no"], r["reason"]) for r in rejected] == [(7, "invalid")]
 
@@ -142,7 +142,7 @@ def test_api_records(spark):
             tuple(BASE[:8] + [None] + BASE[9:])]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SALES_COLUMNS))
     out = cleaning.clean_records(df).collect()
-    assert len(out) == 2 and {r["discount"] for r in out} == {0.10, 0.0}
+    assert len(out) == 2 and {r["discount"] for r in out} == {0.20, 0.0}
 
 
 def test_audit_by_file_counts_deliveries_and_header_only_files(spark):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from salesflow.functions.numbers import money, parse_double, parse_long, round_half_even
 from salesflow.functions.text import WHITESPACE, strip, title_case
@@ -71,3 +72,11 @@ def test_strip_and_title_case(spark):
     assert rows[0]["s"] == "a b"
     assert [r["c"] for r in rows] == ["Home-Decoration", "Pet Supplies", "X2Y", "Élan Vital", None]
     assert sorted(WHITESPACE) == sorted(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
+def test_money_is_exact_for_large_amounts(spark):
+    draw = random.Random(5)
+    amounts = [1234567890123456.75, -0.125, -1234567890123.125, 0.005]
+    amounts += [draw.uniform(-1, 1) * 10 ** draw.randint(0, 15) for _ in range(2000)]
+    got = [r[0] for r in spark.createDataFrame([(a,) for a in amounts], "x double").select(money("x")).collect()]
+    assert got == [Decimal(a).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for a in amounts]

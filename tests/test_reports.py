@@ -8,12 +8,12 @@ from salesflow.operators import cleaning, lenient, reports
 from salesflow.plans import reporting
 from salesflow.sources.lines import scan_sales_lines
 
-# Four made-up transactions with hand-derived report values.
+# Four transactions written for this test, worth 166.5, 240, 111 and 16.
 LINES = [
-    "TXN0000001,2024-01-10,CUST00001,PROD10001,Laptop Pro 15,Electronics,2,1000.0,0.10,Credit Card,New York,New York,Delivered,4.5",
-    "TXN0000002,2024-02-15,CUST00002,PROD10002,Yoga Mat Non-slip,Sports,3,30.0,0.0,PayPal,Los Angeles,California,Shipped,4.0",
-    "TXN0000003,2024-01-20,CUST00001,PROD10003,Python Crash Course,Books,1,30.0,0.05,Credit Card,New York,New York,Cancelled,5.0",
-    "TXN0000004,2024-03-05,CUST00003,PROD10001,Laptop Pro 15,Electronics,1,1000.0,0.20,Debit Card,Chicago,Illinois,Delivered,3.5",
+    "S-101,2023-05-02,C-7,P-31,Walnut Shelf,Furniture,4,55.5,0.25,UPI,Austin,Texas,Delivered,4",
+    "S-102,2023-05-19,C-8,P-44,Trail Lamp,Outdoor,1,240,0,Net Banking,Denver,Colorado,Returned,3.5",
+    "S-103,2023-07-30,C-7,P-31,Walnut Shelf,Furniture,2,55.5,0,UPI,Austin,Texas,Shipped,5",
+    "S-104,2023-09-11,C-9,P-52,Tea Tin,Kitchen,10,3.2,0.5,Wallet,Reno,Nevada,Processing,2",
 ]
 
 
@@ -31,42 +31,41 @@ def rows(df):
 
 def test_summary(cleaned):
     (s,) = reports.summary_statistics(cleaned).collect()
-    assert tuple(s) == (4, 2718.5, 7, 679.62, 3, 3)
+    assert tuple(s) == (4, 533.5, 17, 133.38, 3, 3)
     metrics = rows(reports.summary_metrics(reports.summary_statistics(cleaned)))
     assert [m for m, _ in metrics] == [label for label, _ in reports.SUMMARY_LABELS]
 
 
 def test_breakdowns(cleaned):
-    assert rows(reports.revenue_by_category(cleaned)) == [("Books", 28.5), ("Electronics", 2600.0), ("Sports", 90.0)]
-    assert rows(reports.revenue_by_city(cleaned)) == [("New York", 1828.5), ("Chicago", 800.0), ("Los Angeles", 90.0)]
-    assert rows(reports.revenue_by_state(cleaned)) == [("New York", 1828.5), ("Illinois", 800.0), ("California", 90.0)]
-    assert rows(reports.payment_analysis(cleaned)) == [
-        ("Credit Card", 2, 1828.5, 914.25), ("Debit Card", 1, 800.0, 800.0), ("PayPal", 1, 90.0, 90.0)]
+    assert rows(reports.revenue_by_category(cleaned)) == [("Furniture", 277.5), ("Kitchen", 16.0), ("Outdoor", 240.0)]
+    assert rows(reports.revenue_by_city(cleaned)) == [("Austin", 277.5), ("Denver", 240.0), ("Reno", 16.0)]
+    assert rows(reports.revenue_by_state(cleaned)) == [("Texas", 277.5), ("Colorado", 240.0), ("Nevada", 16.0)]
+    assert sorted(rows(reports.payment_analysis(cleaned))) == [
+        ("Net Banking", 1, 240.0, 240.0), ("UPI", 2, 277.5, 138.75), ("Wallet", 1, 16.0, 16.0)]
     assert rows(reports.order_status_analysis(cleaned)) == [
-        ("Delivered", 2600.0, 2), ("Shipped", 90.0, 1), ("Cancelled", 28.5, 1)]
+        ("Returned", 240.0, 1), ("Delivered", 166.5, 1), ("Shipped", 111.0, 1), ("Processing", 16.0, 1)]
     assert rows(reports.monthly_revenue(cleaned)) == [
-        ("2024-01", 1828.5, 2), ("2024-02", 90.0, 1), ("2024-03", 800.0, 1)]
-    assert rows(reports.quantity_by_product(cleaned)) == [
-        ("Laptop Pro 15", 3), ("Yoga Mat Non-slip", 3), ("Python Crash Course", 1)]
-    assert rows(reports.sales_profile(cleaned)) == [(3, 3, 3, 3, 1800.0)]
-    assert rows(reports.count_by_category(cleaned)) == [("Books", 1), ("Electronics", 2), ("Sports", 1)]
+        ("2023-05", 406.5, 2), ("2023-07", 111.0, 1), ("2023-09", 16.0, 1)]
+    assert rows(reports.quantity_by_product(cleaned)) == [("Tea Tin", 10), ("Walnut Shelf", 6), ("Trail Lamp", 1)]
+    assert rows(reports.sales_profile(cleaned)) == [(3, 3, 3, 3, 240.0)]
+    assert rows(reports.count_by_category(cleaned)) == [("Furniture", 2), ("Kitchen", 1), ("Outdoor", 1)]
 
 
 def test_ranks_and_shares(cleaned):
     assert rows(reports.top_products(cleaned)) == [
-        (1, "Laptop Pro 15", 2600.0), (2, "Yoga Mat Non-slip", 90.0), (3, "Python Crash Course", 28.5)]
-    assert rows(reports.top_customers(cleaned, 2)) == [(1, "CUST00001", 1828.5), (2, "CUST00003", 800.0)]
-    assert rows(reports.order_status_share(reports.order_status_analysis(cleaned))) == [
-        ("Delivered", 50.0), ("Shipped", 25.0), ("Cancelled", 25.0)]
-    shares = rows(reports.payment_share(reports.payment_analysis(cleaned)))
-    assert shares == [("Credit Card", 50.0, 67.3), ("Debit Card", 25.0, 29.4), ("PayPal", 25.0, 3.3)]
-    assert rows(reports.top_states(reports.revenue_by_state(cleaned), 2)) == [("New York", 1828.5), ("Illinois", 800.0)]
+        (1, "Walnut Shelf", 277.5), (2, "Trail Lamp", 240.0), (3, "Tea Tin", 16.0)]
+    assert rows(reports.top_customers(cleaned, 2)) == [(1, "C-7", 277.5), (2, "C-8", 240.0)]
+    assert sorted(rows(reports.order_status_share(reports.order_status_analysis(cleaned)))) == [
+        ("Delivered", 25.0), ("Processing", 25.0), ("Returned", 25.0), ("Shipped", 25.0)]
+    shares = sorted(rows(reports.payment_share(reports.payment_analysis(cleaned))))
+    assert shares == [("Net Banking", 25.0, 45.0), ("UPI", 50.0, 52.0), ("Wallet", 25.0, 3.0)]
+    assert rows(reports.top_states(reports.revenue_by_state(cleaned), 2)) == [("Texas", 277.5), ("Colorado", 240.0)]
 
 
 def test_groups_add_up(cleaned):
     checks = rows(reports.report_additivity_check(cleaned))
     assert len(checks) == 6 and all(d == 0.0 for _, _, _, d in checks)
-    assert sorted(rows(reports.completed_vs_pending(cleaned))) == [("completed", 2690.0, 3), ("pending", 28.5, 1)]
+    assert sorted(rows(reports.completed_vs_pending(cleaned))) == [("completed", 277.5, 2), ("pending", 256.0, 2)]
     by_status = {k: (r, n) for k, r, n in rows(reports.order_status_analysis(cleaned))}
     done = rows(reports.order_status_analysis(cleaning.filter_completed_sales(cleaned)))
     pending = rows(reports.order_status_analysis(cleaning.filter_pending_sales(cleaned)))
@@ -83,10 +82,10 @@ def test_empty_input(spark, cleaned):
 def test_report_bundle_sizes(spark, cleaned):
     sizes = rows(reporting.report_sizes(spark, cleaned))
     assert sizes == [("summary", 6), ("by_category", 3), ("top_products", 3), ("top_customers", 3),
-                     ("by_city", 3), ("by_state", 3), ("payment", 3), ("order_status", 3), ("monthly", 3),
+                     ("by_city", 3), ("by_state", 3), ("payment", 3), ("order_status", 4), ("monthly", 3),
                      ("qty_by_product", 3)]
     panels = dict(rows(reporting.panel_sizes(spark, cleaned)))
-    assert panels == {"metrics": 6, "by_category": 3, "order_status": 3, "monthly": 3, "payment_share": 3,
+    assert panels == {"metrics": 6, "by_category": 3, "order_status": 4, "monthly": 3, "payment_share": 3,
                       "top_products": 3, "top_states": 3}
 
 
@@ -104,6 +103,22 @@ def test_lenient_policy(spark):
     kept = lenient.lenient_sales(lenient.scan_sales_csv(scan_sales_lines(df)))
     assert kept.count() == 7
     (s,) = lenient.lenient_summary(kept).collect()
-    assert s["row_count"] == 7 and s["total_revenue"] == pytest.approx(2718.5 + 1800 - 20 + 2.5)
+    assert s["row_count"] == 7 and s["total_revenue"] == pytest.approx(533.5 + 166.5 - 20 + 2.5)
     cats = rows(lenient.lenient_top_categories(kept))
-    assert cats[0] == ("Electronics", 4400.0) and ("", 2.5) in cats
+    assert cats[0] == ("Furniture", 444.0) and ("", 2.5) in cats
+
+
+def test_a_line_of_very_many_fields_is_one_record(spark):
+    wide = ",".join(["T9", "2024-01-01", "C", "P", '"Desk, large"', "Office", "1", "5"] + [""] * 30_000)
+    (r,) = lenient.scan_sales_csv(spark.createDataFrame([(wide,)], "value string")).collect()
+    assert (r["product_name"], r["category"], r["unit_price"], r["rating"]) == ("Desk, large", "Office", "5", "")
+
+
+def test_lenient_report_reads_its_input_once(spark, scratch_dir):
+    lines = spark.createDataFrame([(s,) for s in LINES], "value string").repartition(8)
+    lines.write.parquet(f"{scratch_dir}/lines")
+    report = lenient.lenient_report(lenient.lenient_sales(lenient.scan_sales_csv(spark.read.parquet(f"{scratch_dir}/lines"))))
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(rows(report))[:2] == [("category", 1, "Furniture", 277.5), ("category", 2, "Outdoor", 240.0)]
+    empty = lenient.lenient_report(lenient.lenient_sales(lenient.scan_sales_csv(lines.limit(0))))
+    assert sorted(rows(empty)) == [("summary", 1, "transactions", 0.0), ("summary", 2, "revenue", 0.0)]
