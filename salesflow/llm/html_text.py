@@ -7,8 +7,10 @@ node alone can't: a two-word paragraph is content inside an article. Messages
 passed from the leaves to the root and back give each node's exact marginal,
 and the text runs that are more likely content than not are the main text.
 
-The potentials are smoothed frequencies counted on labelled pages, by default
-those of `html_training`.
+Potentials between parent and child are smoothed frequencies counted on
+labelled pages, by default those of `html_training`. The weights of features
+start from frequencies too and are then fitted, so that the marginals of all
+nodes with a feature add up to the number of them that are content.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 NAMES = re.compile(r"[a-z]+")
 SPACE = re.compile(r"[\s\x1c-\x1f]+")
 LABEL = "data-main"
+ROUNDS = 20
 
 
 class Node:
@@ -141,10 +144,10 @@ class Model(NamedTuple):
 
 
 def train(pages: Iterable[str]) -> Model:
-    """Count potentials on pages whose elements carry data-main="0" or "1", which holds for all inside."""
+    """Fit a model to pages whose elements carry data-main="0" or "1", which holds for all inside."""
     pairs, seen, totals = Counter(), Counter(), Counter()
-    for html in pages:
-        nodes = PageTree(html).nodes
+    trees = [PageTree(html).nodes for html in pages]
+    for nodes in trees:
         for node in nodes[1:]:
             state = node.label or 0
             pairs[(nodes[node.parent].label or 0) if node.parent >= 0 else 0, state] += 1
@@ -153,7 +156,17 @@ def train(pages: Iterable[str]) -> Model:
     given = tuple(tuple(math.log((pairs[p, s] + 1) / (pairs[p, 0] + pairs[p, 1] + 2)) for s in (0, 1)) for p in (0, 1))
     odds = {f: math.log((seen[f, 1] + 0.5) / (totals[1] + 1)) - math.log((seen[f, 0] + 0.5) / (totals[0] + 1))
             for f in {f for f, _ in seen}}
-    return Model(-math.log(totals.total() + 1), given, odds)
+    model = Model(-math.log(totals.total() + 1), given, odds)
+    for _ in range(ROUNDS):
+        missing: dict[str, float] = dict.fromkeys(odds, 0.0)
+        for nodes in trees:
+            for node, found in zip(nodes[1:], marginals(nodes, model)[1:]):
+                gap = (node.label or 0) - 0.5 * (1 + math.tanh(found / 2))
+                for f in node.features:
+                    missing[f] += gap
+        for f, gap in missing.items():
+            odds[f] += gap / (seen[f, 0] + seen[f, 1] + 1)
+    return model
 
 
 def marginals(nodes: list[Node], model: Model) -> list[float]:

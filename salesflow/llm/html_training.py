@@ -37,7 +37,7 @@ BETWEEN = (
 )
 
 
-def labelled_pages(count: int = 400, seed: int = 7) -> Iterator[str]:
+def labelled_pages(count: int = 200, seed: int = 7) -> Iterator[str]:
     """Pages of varied layout, the same for the same arguments."""
     draw = random.Random(seed)
 
