@@ -1,7 +1,9 @@
 """Physical plans: pruned scans, one split per line, JVM-only expressions, top-n without a full sort."""
 
 from conftest import data_dir
+from salesflow.operators import cleaning
 from salesflow.plans import jobs
+from salesflow.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -9,7 +11,7 @@ def plan(df) -> str:
 
 
 def test_clean_sales_reads_only_needed_columns_and_splits_once(spark):
-    p = plan(jobs.clean_sales(spark, data_dir("sf0.001")))
+    p = plan(cleaning.clean_sales(read_table(spark, data_dir("sf0.001"), "txn_lines")))
     assert "ReadSchema: struct<line:string>" in p
     assert p.count("split(") == 1
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
