@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from salesflow.llm.token_cache import TextEncoder
+from salesflow.llm.token_cache import TextEncoder, byte_characters
 
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,13 +29,6 @@ class Codec(NamedTuple):
     tokens: dict[int, bytes]
 
 
-def byte_characters() -> list[str]:
-    """The character of each byte: itself where Latin-1 shows one, else the next from code point 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte strings and their ranks, which are their ids: a base64 word and a number per line."""
     with open(path, "rb") as file:
@@ -59,7 +52,7 @@ def load_codec(path: str, pattern: str = PATTERN) -> Codec:
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex(pattern), "isolated"),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return Codec(TextEncoder(lambda text: tokenizer.encode(text).ids), {r: t for t, r in ranks.items()})
+    return Codec(TextEncoder(tokenizer), {r: t for t, r in ranks.items()})
 
 
 def encode(text: Column, ranks: str) -> Column:
