@@ -62,7 +62,8 @@ def encode(text: Column, ranks: str) -> Column:
         encoder = load_codec(ranks).encoder
         return pd.Series([encoder.ids(t) if t else b"" for t in texts])
 
-    return ids_of(text)
+    # Ids that several expressions read are made once; Spark would repeat a deterministic function in each.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: str) -> Column:
