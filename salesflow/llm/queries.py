@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import (byte_bpe, chat_format, html_text, line_dedup, packing, quality_rules, secret_scan,
-                           simhash_dedup, token_files, top_search)
+from salesflow.llm import (byte_bpe, chat_format, chat_repair, html_text, language_id, line_dedup, packing, quality_rules,
+                           secret_scan, simhash_dedup, token_files, top_search, whitening)
 from salesflow.llm.storage import work_path
 from salesflow.sources.tables import read_table
 
@@ -111,3 +111,29 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(
         "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         f"{base} AS base_failed", f"NOT {base} AND {quality_rules.verdict_sql()} AS kept")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four directions in which the vectors differ most, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Repair conversations and digest their repaired turns; conversations left without turns are not listed."""
+    report, turns = chat_repair.repair(conversations)
+    # A turn and what is inserted beside it are one row here.
+    lines = turns.groupBy("conv_id", "row_no").agg(F.sort_array(F.collect_list(
+        F.struct("nth", F.concat_ws(":", "role", "text").alias("line")))).alias("lines"))
+    texts = chat_repair.joined(lines.withColumn("repaired", F.array_join(F.transform("lines", lambda x: x["line"]), "\n")),
+                               "repaired", "\n").select(F.col("conv_id").alias("id"), "repaired")
+    return report.join(texts, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        *report.columns, F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the documents; the others are held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 3 = 1")
+    profiles = language_id.learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

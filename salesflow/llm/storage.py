@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesflow.sources.tables import shared_dir
 
@@ -24,3 +25,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` and return it with `row_no`: its rows counted from 0, in the order of its partitions."""
+    place = F.monotonically_increasing_id()  # the partition's number in the upper bits, the row's in the lower 33
+    table = written(df.select("*", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("nth")), label)
+    sizes = table.groupBy("part").agg(F.count("*").alias("size"))
+    before = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS before")
+    # One short row per partition, whatever the number of rows.
+    return table.join(F.broadcast(before), "part").withColumn("row_no", F.col("before") + F.col("nth")).drop("part", "nth", "before")
