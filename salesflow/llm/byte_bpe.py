@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,11 +23,6 @@ from salesflow.llm.token_cache import TextEncoder, byte_characters
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Codec(NamedTuple):
-    encoder: TextEncoder
-    tokens: dict[int, bytes]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte strings and their ranks, which are their ids: a base64 word and a number per line."""
     with open(path, "rb") as file:
@@ -36,8 +30,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=4)
-def load_codec(path: str, pattern: str = PATTERN) -> Codec:
-    """The codec of a rank file, kept by each Python worker.
+def load_tokens(path: str) -> list[bytes]:
+    """The bytes of every id, which is all that decoding needs; kept by each Python worker."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+@lru_cache(maxsize=4)
+def load_encoder(path: str, pattern: str = PATTERN) -> TextEncoder:
+    """The encoder of a rank file, kept by each Python worker.
 
     A pair merges when its bytes together have a rank, lower ranks first, so
     every way to split a ranked string in two ranked ones is a merge. The
@@ -52,15 +56,14 @@ def load_codec(path: str, pattern: str = PATTERN) -> Codec:
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex(pattern), "isolated"),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return Codec(TextEncoder(tokenizer), {r: t for t, r in ranks.items()})
+    return TextEncoder(tokenizer)
 
 
 def encode(text: Column, ranks: str) -> Column:
     """Ids of whole texts as little-endian 32-bit integers; none for an empty or null text."""
     @F.pandas_udf("binary")
     def ids_of(texts: pd.Series) -> pd.Series:
-        encoder = load_codec(ranks).encoder
-        return pd.Series([encoder.ids(t) if t else b"" for t in texts])
+        return pd.Series([encoded(t, load_encoder(ranks)) for t in texts])
 
     # Ids that several expressions read are made once; Spark would repeat a deterministic function in each.
     return ids_of.asNondeterministic()(text)
@@ -70,7 +73,7 @@ def decode(ids: Column, ranks: str) -> Column:
     """The bytes of encoded texts; `decode(...).cast("string")` reads them as text."""
     @F.pandas_udf("binary")
     def bytes_of(column: pd.Series) -> pd.Series:
-        return pd.Series([decoded(x, load_codec(ranks).tokens) for x in column])
+        return pd.Series([decoded(x, load_tokens(ranks)) for x in column])
 
     return bytes_of(ids)
 
@@ -79,16 +82,20 @@ def offsets(ids: Column, ranks: str) -> Column:
     """(start, end) code points of every token; tokens that share a character all cover it."""
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def places(column: pd.Series) -> pd.Series:
-        return pd.Series([spans(x, load_codec(ranks).tokens) for x in column])
+        return pd.Series([spans(x, load_tokens(ranks)) for x in column])
 
     return places(ids)
 
 
-def decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+def encoded(text: str | None, encoder: TextEncoder) -> bytes:
+    return encoder.ids(text) if text else b""
+
+
+def decoded(ids: bytes, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def spans(ids: bytes, tokens: dict[int, bytes]) -> list[dict[str, int]]:
+def spans(ids: bytes, tokens: list[bytes]) -> list[dict[str, int]]:
     ends = np.cumsum([len(tokens[i]) for i in np.frombuffer(ids, "<u4").tolist()], dtype=np.int64)
     # Characters begun up to and including each byte; continuation bytes begin none.
     begun = np.cumsum((np.frombuffer(decoded(ids, tokens), np.uint8) & 0xC0) != 0x80)

@@ -64,7 +64,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, documents: int
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     shares = rows.groupBy("lang").agg((F.lit(documents) / F.count("*")).alias("share"))
-    chosen = rows.join(shares, "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000"))
+    # One short row per language. Without the hint, texts would be shuffled by language first.
+    chosen = rows.join(F.broadcast(shares), "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -59,14 +59,19 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
 
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(" ".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
-                          for x in ids])
-
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.expr("cast(length(ids) div 4 AS bigint) AS n_tokens"), digest("ids").alias("ids_sha256"),
-                      F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    def digest(text: str | None) -> tuple[int, str, str]:
+        ids = byte_bpe.encoded(text, byte_bpe.load_encoder(ranks))
+        numbers = " ".join(map(str, np.frombuffer(ids, "<u4").tolist()))
+        decoded = byte_bpe.decoded(ids, byte_bpe.load_tokens(ranks))
+        return len(ids) // 4, hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    # Both ways in one step: each further one would start Python workers of its own, with their own tables.
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(digest, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", digests.asNondeterministic()("text").alias("d")).select("doc_id", "d.*")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
