@@ -8,7 +8,7 @@ most recently fetched version of every product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,22 @@ def latest_catalog_products(normalized: DataFrame, keep_payload_id: bool = False
     )
 
 
+def catalog_price_history(normalized: DataFrame) -> DataFrame:
+    """The periods in which each product had one price: valid_from, valid_to (null for now), unit_price, previous_price.
+
+    A null price is a price like any other. Fetches are reduced to one price per
+    product and time before they are put in order.
+    """
+    choice = F.struct((-F.col("payload_id")).alias("k"), F.col("unit_price").isNull().alias("none"), "unit_price")
+    fetched = normalized.where("product_id IS NOT NULL").groupBy("product_id", "fetched_at").agg(F.min(choice).alias("c"))
+    prices = fetched.select("product_id", F.col("fetched_at").alias("valid_from"), F.col("c.unit_price").alias("unit_price"))
+    by_time = Window.partitionBy("product_id").orderBy("valid_from")
+    runs = prices.select("*", F.lag("unit_price").over(by_time).alias("previous_price"),
+                         F.lag(F.lit(True)).over(by_time).alias("known"))
+    starts = runs.where(F.col("known").isNull() | ~F.col("unit_price").eqNullSafe(F.col("previous_price")))
+    return starts.select("product_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "unit_price", "previous_price")
+
+
 def _micros(ts: F.Column) -> F.Column:
     """Microseconds since 1970 of a timestamp without time zone, free of any zone rules."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -146,12 +146,25 @@ def with_revenue(valid: DataFrame) -> DataFrame:
     return valid.withColumn("revenue", revenue_of())
 
 
-def clean_parsed(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Validate, deduplicate and add revenue to already parsed sales."""
+def valid_with_revenue(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid rows of already parsed sales with their revenue and the `keep` columns; repeated rows stay."""
     valid = _valid(parsed, required)
     if _REVENUE not in valid.columns:
         valid = valid.withColumn(_REVENUE, revenue_of())
-    return valid.dropDuplicates(SALES_COLUMNS).select(*SALES_COLUMNS, F.col(_REVENUE).alias("revenue"))
+    return valid.select(*keep, *SALES_COLUMNS, F.col(_REVENUE).alias("revenue"))
+
+
+def clean_parsed(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Validate, deduplicate and add revenue to already parsed sales."""
+    return valid_with_revenue(parsed, required).dropDuplicates(SALES_COLUMNS)
+
+
+def valid_deliveries(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
+                     required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Every valid row as it was delivered: src_file, landed_at, line_no, the 14 typed values and revenue."""
+    origin = ["src_file", "landed_at", "line_no"]
+    lines = sales_lines(txn_lines, header, keep=True).select(*origin, "value")
+    return valid_with_revenue(_parse(lines, keep=origin), required, origin)
 
 
 def clean_sales(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
@@ -177,9 +190,14 @@ def clean_records(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     A null field counts as blank. Fields are stripped and typed as raw lines
     are, then validated, deduplicated and given revenue.
     """
+    return valid_records(records, required).dropDuplicates(SALES_COLUMNS)
+
+
+def valid_records(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The valid ones of records already split into the 14 text columns, with revenue; repeated rows stay."""
     text = {c: f"coalesce(CAST({col_sql(c)} AS STRING), '')" for c in SALES_COLUMNS}
     flagged = records.select("*", F.lit(True).alias("well_formed"))
-    return clean_parsed(typed_records(flagged, text, ()), required)
+    return valid_with_revenue(typed_records(flagged, text, ()), required)
 
 
 def cleaning_audit(txn_lines: DataFrame, header: str = DEFAULT_HEADER,

@@ -16,21 +16,17 @@ from salesflow.functions.numbers import parse_double_sql, round_half_even
 from salesflow.functions.text import col_sql, strip_sql
 from salesflow.schema import SALES_COLUMNS
 
-_TEXT_DDL = ", ".join(f"{c} STRING" for c in SALES_COLUMNS)
+# A field with the comma before it: text up to the next comma, behind a quoted run if it begins with one. A doubled quote
+# ends no run, and an open one goes to the line's end.
+_RUN = r'(?:[^"]++|"")*+'
+_FIELD = f',((?:"{_RUN}(?:"|$))?+[^,]*+)'
 
-# CSV reading options: double quotes enclose fields and a doubled quote
-# stands for one; nothing is trimmed.
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
 
-# As many fields as a record has; a quoted one may hold commas, and an open quote runs to the line's end.
-_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|$))?+[^,]*+'
-FIRST_FIELDS = f"^(?:{_FIELD},){{{len(SALES_COLUMNS) - 1}}}{_FIELD}"
+def _unquoted(field: F.Column) -> F.Column:
+    """A field without the quotes around its quoted run; text behind the run stays as it is."""
+    run = F.regexp_extract(field, f'^"({_RUN})', 1)
+    whole = F.concat(F.replace(run, F.lit('""'), F.lit('"')), F.substring(field, F.length(run) + 3, F.length(field)))
+    return F.when(F.startswith(field, F.lit('"')), whole).otherwise(field)
 
 
 def scan_sales_csv(lines: DataFrame) -> DataFrame:
@@ -39,11 +35,11 @@ def scan_sales_csv(lines: DataFrame) -> DataFrame:
     Missing fields are empty strings and fields beyond 14 are ignored;
     no value is null.
     """
-    # The CSV parser fails on lines of very many fields, so it gets no more than it needs.
-    value = F.coalesce(F.nullif(F.regexp_extract("value", FIRST_FIELDS, 0), F.lit("")), F.col("value"))
-    record = F.from_csv(value, F.lit(_TEXT_DDL), CSV_OPTIONS)
-    parsed = lines.where(F.length("value") > 0).select(record.alias("r"))
-    return parsed.select(*[F.coalesce(F.col(f"r.{c}"), F.lit("")).alias(c) for c in SALES_COLUMNS])
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD)), _unquoted)
+    fields = F.when(F.contains("value", F.lit('"')), quoted).otherwise(F.split("value", ","))
+    # As the element of a list, so that each line is taken apart once.
+    parsed = lines.where(F.length("value") > 0).select(F.explode(F.array(fields)).alias("f"))
+    return parsed.select(*[F.coalesce(F.get("f", F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(SALES_COLUMNS)])
 
 
 def _finite(x: F.Column) -> F.Column:

@@ -4,14 +4,12 @@ from salesflow.operators.cleaning_sql import SALES_LINES_SQL, WS_CHARS_SQL, doub
 from salesflow.operators.reports_sql import SUMMARY_STATISTICS_SQL
 from salesflow.schema import SALES_COLUMNS
 
-# DuckDB's CSV line reader is not exposed per row, so quoted fields are
-# taken apart with a pattern: a field is a quoted run (doubled quotes
-# inside) or any text up to the next comma.
-_FIELDS = "regexp_extract_all(value, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
-_UNQUOTE = (
-    "CASE WHEN len(f) >= 2 AND starts_with(f, '\"') AND suffix(f, '\"') "
-    "THEN replace(f[2:len(f) - 1], '\"\"', '\"') ELSE f END"
-)
+# DuckDB's CSV line reader is not exposed per row, so fields are taken apart
+# with a pattern: a quoted run (doubled quotes inside) and what follows it, or
+# any text up to the next comma.
+_FIELDS = "regexp_extract_all(value, '(?:^|,)(\"(?:[^\"]|\"\")*(?:\"|$)[^,]*|[^,]*)', 1)"
+_RUN = "regexp_extract(f, '^\"((?:[^\"]|\"\")*)', 1)"
+_UNQUOTE = f"CASE WHEN starts_with(f, '\"') THEN replace({_RUN}, '\"\"', '\"') || f[len({_RUN}) + 3:] ELSE f END"
 _RECORD_COLS = ",\n  ".join(
     f"coalesce(list_transform(fields, lambda f: {_UNQUOTE})[{i + 1}], '') AS {c}" for i, c in enumerate(SALES_COLUMNS)
 )

@@ -194,3 +194,21 @@ SELECT year_month, payment_method, transaction_count, CAST(rev AS DOUBLE) AS tot
        CAST(printf('%.1f', 100.0 * CAST(rev AS DOUBLE) / nullif(CAST(sum(rev) OVER (PARTITION BY year_month) AS DOUBLE), 0)) AS DOUBLE) AS revenue_pct
 FROM m ORDER BY 1, 2
 """
+
+# Files of the published reports, each with its statement, label column and numbers.
+_PUBLISHED = [
+    ("summary_statistics.csv", SUMMARY_METRICS_SQL, "metric", ["value"]),
+    ("revenue_by_category.csv", REVENUE_BY_CATEGORY_SQL, "category", ["total_revenue"]),
+    ("top_10_products.csv", TOP_PRODUCTS_SQL, "product_name", ["total_revenue"]),
+    ("top_customers.csv", TOP_CUSTOMERS_SQL, "customer_id", ["total_spend"]),
+    ("revenue_by_city.csv", REVENUE_BY_CITY_SQL, "city", ["total_revenue"]),
+    ("revenue_by_state.csv", REVENUE_BY_STATE_SQL, "state", ["total_revenue"]),
+    ("payment_method_analysis.csv", PAYMENT_ANALYSIS_SQL, "payment_method", ["transaction_count", "total_revenue", "avg_transaction_value"]),
+    ("order_status_analysis.csv", ORDER_STATUS_ANALYSIS_SQL, "order_status", ["total_revenue", "transaction_count"]),
+    ("monthly_revenue.csv", MONTHLY_REVENUE_SQL, "year_month", ["total_revenue", "transaction_count"]),
+    ("quantity_by_product.csv", QUANTITY_BY_PRODUCT_SQL, "product_name", ["total_quantity"]),
+]
+PUBLISH_REPORT_FILES_SQL = " UNION ALL ".join(
+    f"SELECT '{file}' AS file, position, label, '{n}' AS measure, CAST({n} AS DOUBLE) AS value "
+    f"FROM (SELECT *, row_number() OVER () AS position, {label} AS label FROM ({sql}) AS r) AS t"
+    for file, sql, label, numbers in _PUBLISHED for n in numbers)

@@ -4,24 +4,24 @@ Each job takes a SparkSession and the folder holding the landed Parquet
 tables (`txn_lines`, `api_txn_rows`, `catalog_payloads`, `product_list`,
 `places`) and returns a DataFrame. Jobs that write tables put them under
 the session's shared folder (`spark.checkpoint.dir`), in a subfolder fixed
-by job name and input folder; each rerun writes a new version that replaces
-the earlier output for readers (see `sources.versions`).
+by job name and input folder; each rerun replaces the earlier output.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import catalog, cleaning, generate, lenient, reports
+from salesflow.operators import catalog, cleaning, customers, deliveries, generate, lenient, reports
 from salesflow.plans import reporting
-from salesflow.schema import DEFAULT_HEADER, SALES_SCHEMA
+from salesflow.schema import SALES_SCHEMA
 from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines as _scan_lines
+from salesflow.sources.outputs import replace_output
 from salesflow.sources.tables import job_dir, path_exists, read_table, spread
-from salesflow.sources.versions import latest_version
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,9 +273,8 @@ def normalize_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all landed responses into a catalogue of this run and return the latest version of every product."""
-    return upsert_catalog(spark, _payloads(spark, tables_dir),
-                          f"{job_dir(spark, 'latest_catalog_products', tables_dir)}/{uuid.uuid4().hex}")
+    """Merge all landed responses into the stored catalogue and return the latest version of every product."""
+    return upsert_catalog(spark, _payloads(spark, tables_dir), job_dir(spark, "latest_catalog_products", tables_dir))
 
 
 def upsert_catalog(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
@@ -316,7 +315,7 @@ def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the API feed's records as raw sales lines and return the data lines read back."""
     path = job_dir(spark, "write_raw_csv", tables_dir)
     csv_io.write_raw_csv(read_table(spark, tables_dir, "api_txn_rows"), path)
-    return csv_io.read_raw_lines(spark, path).where(F.col("line") != F.lit(DEFAULT_HEADER))
+    return csv_io.read_raw_lines(spark, path)
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,13 +335,20 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each of the ten standard reports, built from one shared cleaned table."""
-    return reporting.report_sizes(spark, _cleaned(spark, tables_dir))
+    """Write the ten standard reports from one shared cleaned table, and return each one's row count."""
+    return reporting.report_sizes(spark, _cleaned(spark, tables_dir), job_dir(spark, "run_reports", tables_dir))
 
 
 def dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each dashboard panel, built from one shared cleaned table."""
-    return reporting.panel_sizes(spark, _cleaned(spark, tables_dir))
+    """Write each dashboard panel from one shared cleaned table, and return each one's row count."""
+    return reporting.panel_sizes(spark, _cleaned(spark, tables_dir), job_dir(spark, "dashboard_panels", tables_dir))
+
+
+def publish_report_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, top_products_n: int = 10,
+                         top_customers_n: int = 10) -> DataFrame:
+    """Publish the ten reports and the cleaned table as plain CSV files under `out_dir`; return every published figure."""
+    return reporting.publish_report_files(spark, _cleaned(spark, tables_dir), out_dir or job_dir(spark, "publish_report_files", tables_dir),
+                                          top_products_n, top_customers_n)
 
 
 def run_sales_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,7 +423,7 @@ def generate_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     line first and lines in order. Later runs return the stored lines.
     """
     root = job_dir(spark, "generate_raw_sales", tables_dir)
-    if latest_version(spark, f"{root}/file") is None:
+    if not path_exists(spark, f"{root}/file"):
         products, places = _lists(spark, tables_dir)
         n = _volume(spark, tables_dir, "txn_lines")
         dirty = generate.inject_defects(generate.generate_sales(spark, products, places, n, SEED), SEED)
@@ -443,7 +449,7 @@ def catalog_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue-based sales landed as a CSV with a header (once); returns the file read back."""
     path = job_dir(spark, "api_ingestion", tables_dir)
-    if latest_version(spark, path) is None:
+    if not path_exists(spark, path):
         rows = catalog_to_sales(spark, tables_dir)
         if rows.isEmpty():
             return rows
@@ -476,3 +482,73 @@ def rejected_lines_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_method_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment method's monthly share of transactions and revenue."""
     return reports.payment_method_trend(_cleaned(spark, tables_dir))
+
+
+# Customers ---------------------------------------------------------------------------
+
+def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer describing what they buy."""
+    return customers.customer_features(_cleaned(spark, tables_dir))
+
+
+def segment_customers(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """Customers in at most `k` segments of similar behaviour."""
+    return customers.segment_customers(customer_features(spark, tables_dir), k, seed)
+
+
+def predict_churn(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 9, 30), horizon: int = 92) -> DataFrame:
+    """How likely each customer is to stop buying after `cutoff`, and whether they did."""
+    return customers.predict_churn(_cleaned(spark, tables_dir), cutoff, horizon)
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each starting month come back, and what they spend."""
+    return customers.retention_cohorts(_cleaned(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products that the same customers buy."""
+    return customers.products_bought_together(_cleaned(spark, tables_dir), min_share)
+
+
+# Where records came from ----------------------------------------------------------------
+
+def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every transaction."""
+    return deliveries.current_transactions(cleaning.valid_deliveries(_lines(spark, tables_dir)))
+
+
+def fulfilment_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the orders of each product, place and payment method are cancelled or returned."""
+    return deliveries.fulfilment_rates(current_transactions(spark, tables_dir))
+
+
+def combine_sales_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one cleaned table of file and API sales and the ten reports over it; return the table."""
+    out_dir = job_dir(spark, "combine_sales_feeds", tables_dir)
+    files = cleaning.valid_deliveries(_lines(spark, tables_dir))
+    api = cleaning.valid_records(read_table(spark, tables_dir, "api_txn_rows"))
+    replace_output(spark, f"{out_dir}/combined", deliveries.combine_sales_feeds(files, api).write.parquet)
+    combined = spark.read.parquet(f"{out_dir}/combined")
+    for name, report in reporting.run_reports(combined).items():
+        csv_io.write_report_csv(report, f"{out_dir}/reports", name)
+    return combined
+
+
+def withdraw_files(spark: SparkSession, tables_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Store the cleaned table, take `files` back out of it, and return it.
+
+    By default the file with the most rejected lines goes, the first by name among equals.
+    """
+    path = f"{job_dir(spark, 'withdraw_files', tables_dir)}/cleaned"
+    replace_output(spark, path, deliveries.records_with_files(cleaning.valid_deliveries(_lines(spark, tables_dir))).write.parquet)
+    if files is None:
+        worst = cleaning_audit_by_file(spark, tables_dir).orderBy(F.desc("dropped_rows"), "src_file").first()
+        files = [worst.src_file] if worst else []
+    return reporting.withdraw_files(spark, path, files)
+
+
+def catalog_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each catalogue product had one price."""
+    return catalog.catalog_price_history(catalog.normalize_catalog(catalog.scan_product_catalog(
+        _payloads(spark, tables_dir), dedupe=False)))

@@ -5,16 +5,17 @@ reporting run, and incremental cleaning as files land.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators import cleaning, reports
+from salesflow.operators import cleaning, deliveries, reports
 from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SALES_COLUMNS
 from salesflow.sources.csv_io import read_report_csv, write_cleaned_csv, write_report_csv
+from salesflow.sources.outputs import replace_output
 from salesflow.sources.tables import list_dir, path_exists, spread, staged
 
 # Names of the ten standard reports, in the order they are produced.
@@ -82,33 +83,66 @@ def dashboard_panels(cleaned: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str) -> DataFrame:
-    """Write every table in full, and return its row count as (label, row_count) in the given order.
-
-    Each table is written to the shared folder with all its columns, and the
-    counts are those of the written tables.
-    """
+def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
+    """Write every table as Parquet to `out_dir/<name>`, and return (label, row_count) in the given order."""
     sizes = []
     for name, df in tables.items():
-        with staged(df, name) as table:
-            sizes.append((name, table.count()))
+        replace_output(spark, f"{out_dir}/{name}", df.write.parquet)
+        sizes.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
     return spark.createDataFrame(sizes, _schema((label, _S), ("row_count", _L)))
 
 
-def report_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
-    """Clean once, build the ten reports from the shared table, and report each one's size.
+def report_sizes(spark: SparkSession, cleaned: DataFrame, out_dir: str, top_n: int = 10) -> DataFrame:
+    """Clean once, write the ten reports from the shared table to `out_dir`, and return each one's size."""
+    with staged(cleaned, "cleaned") as shared:
+        return table_sizes(spark, run_reports(shared, top_n), out_dir, "report")
 
-    The cleaned table is written once to the shared folder and every report
-    scans that copy.
-    """
+
+def panel_sizes(spark: SparkSession, cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the seven dashboard panels from one shared cleaned table to `out_dir`, and return each one's size."""
     with staged(cleaned, "cleaned") as shared:
-        return table_sizes(spark, run_reports(shared), "report")
+        return table_sizes(spark, dashboard_panels(shared), out_dir, "panel")
+
+
+# Names that the published files are opened by.
+REPORT_FILES = {
+    "summary": "summary_statistics.csv",
+    "by_category": "revenue_by_category.csv",
+    "top_products": "top_10_products.csv",
+    "top_customers": "top_customers.csv",
+    "by_city": "revenue_by_city.csv",
+    "by_state": "revenue_by_state.csv",
+    "payment": "payment_method_analysis.csv",
+    "order_status": "order_status_analysis.csv",
+    "monthly": "monthly_revenue.csv",
+    "qty_by_product": "quantity_by_product.csv",
+}
+CLEANED_FILE = "cleaned_data.csv"
 
 
-def panel_sizes(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
-    """Build the seven dashboard panels from one shared cleaned table and report each one's size."""
+def publish_report_files(spark: SparkSession, cleaned: DataFrame, out_dir: str, top_products_n: int = 10,
+                         top_customers_n: int = 10) -> DataFrame:
+    """Write the ten reports and the cleaned table as plain CSV under `out_dir`, and return the published figures."""
     with staged(cleaned, "cleaned") as shared:
-        return table_sizes(spark, dashboard_panels(shared), "panel")
+        tables = run_reports(shared, top_products_n) | {"top_customers": reports.top_customers(shared, top_customers_n)}
+        for name, file in REPORT_FILES.items():
+            write_report_csv(tables[name], out_dir, file)
+        write_cleaned_csv(shared, f"{out_dir}/{CLEANED_FILE}")
+    return published_figures(spark, out_dir)
+
+
+def published_figures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(file, position, label, measure, value): every number of the published reports but ranks."""
+    figures = None
+    for name, file in REPORT_FILES.items():
+        label, *numbers = [f.name for f in REPORT_SCHEMAS[name].fields if f.name != "rank"]
+        # A report is one file, which one task reads from the first row to the last.
+        rows = read_report_csv(spark, out_dir, file, REPORT_SCHEMAS[name]).withColumn("position", F.monotonically_increasing_id() + 1)
+        measures = ", ".join(f"'{n}', cast({n} AS double)" for n in numbers)
+        part = rows.select(F.lit(file).alias("file"), "position", F.col(label).alias("label"),
+                           F.expr(f"stack({len(numbers)}, {measures}) AS (measure, value)"))
+        figures = part if figures is None else figures.unionByName(part)
+    return figures
 
 
 def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame], out_dir: str) -> DataFrame:
@@ -116,8 +150,8 @@ def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame],
 
     `raw_lines` supplies the txn_lines-shaped input (generating it first
     when none exists is the caller's choice). Reports go to
-    `out_dir/reports/<name>`, the cleaned table to `out_dir/cleaned`; every
-    output is replaced by a new version. The cleaned table is computed once
+    `out_dir/reports/<name>`, the cleaned table to `out_dir/cleaned`; earlier
+    outputs there are replaced. The cleaned table is computed once
     and shared through a staged copy, which is released at the end, also on
     failure.
     """
@@ -128,6 +162,16 @@ def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame],
     return read_report_csv(spark, f"{out_dir}/reports", "summary", REPORT_SCHEMAS["summary"])
 
 
+def withdraw_files(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    """Take `files` back out of the stored table of `deliveries.records_with_files` at `path`; return the cleaned table.
+
+    The table is replaced once its successor is complete. Files that it doesn't
+    hold, or no longer, change nothing.
+    """
+    replace_output(spark, path, deliveries.without_files(spark.read.parquet(path), files).write.parquet)
+    return spark.read.parquet(path).select(*CLEANED_COLUMNS)
+
+
 # Incremental cleaning by delivery -----------------------------------------
 
 _COMMIT_SCHEMA = _schema(("seq", _L), ("mark", T.TimestampNTZType()), ("run", _S))

@@ -2,9 +2,9 @@
 
 Writers produce standard CSV with a header: nulls as empty fields, text
 holding commas, quotes or line breaks quoted with doubled quotes, nothing
-trimmed, money as plain decimal text. Each write is a new version of the
-dataset (see `versions`), a folder of part files written by the executors,
-so nothing is collected to the driver and nothing earlier is deleted.
+trimmed, money as plain decimal text. Any CSV reader finds the output at its
+path, a folder of part files written by the executors; a rerun replaces it as
+a whole (see `outputs`). Parquet tables are kept as versions (see `versions`).
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DEFAULT_HEADER, SALES_COLUMNS
+from salesflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, DEFAULT_HEADER, SALES_COLUMNS, SALES_TEXT_SCHEMA
+from salesflow.sources.outputs import replace_output
+from salesflow.sources.tables import path_exists
 from salesflow.sources.versions import latest_version, new_version
 
 WRITE_OPTIONS = {
@@ -40,28 +42,22 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write `df` as CSV with a header as the new version of the dataset at `path`.
-
-    Returns the version folder written; readers of `path` see it once committed.
-    """
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write `df` as CSV with a header at `path`, replacing earlier output."""
     out = df.coalesce(1) if single_file else df
-    version = new_version(path)
-    out.write.options(**WRITE_OPTIONS).csv(version)
-    return version
+    replace_output(df.sparkSession, path, out.write.options(**WRITE_OPTIONS).csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the current version of a CSV dataset written by `write_csv`; empty when none."""
-    version = latest_version(spark, path)
-    if version is None:
+    """Read CSV written by `write_csv`; empty when there is none."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(version)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def write_cleaned_csv(cleaned: DataFrame, path: str) -> str:
-    """Write the 15 cleaned columns as CSV with a header, replacing the previous version."""
-    return write_csv(cleaned.select(*CLEANED_COLUMNS), path)
+def write_cleaned_csv(cleaned: DataFrame, path: str) -> None:
+    """Write the 15 cleaned columns as CSV with a header, replacing earlier output."""
+    write_csv(cleaned.select(*CLEANED_COLUMNS), path)
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,14 +65,14 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CLEANED_SCHEMA)
 
 
-def write_report_csv(report: DataFrame, root: str, name: str) -> str:
+def write_report_csv(report: DataFrame, root: str, name: str) -> None:
     """Write a finished report under `root/name`, keeping its row order.
 
     Reports are aggregates, small by construction, so each is written as a
     single file; a sorted report is merged in partition order, which keeps
     its order.
     """
-    return write_csv(report, f"{root.rstrip('/')}/{name}", single_file=True)
+    write_csv(report, f"{root.rstrip('/')}/{name}", single_file=True)
 
 
 def read_report_csv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -97,25 +93,23 @@ def raw_csv_lines(records: DataFrame) -> DataFrame:
     return records.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in SALES_COLUMNS]).alias("line"))
 
 
-def write_raw_csv(records: DataFrame, path: str, header: str = DEFAULT_HEADER) -> str:
+def write_raw_csv(records: DataFrame, path: str, header: str = DEFAULT_HEADER) -> None:
     """Write records as raw sales lines: a header line first, then one line per record.
 
     The header is its own first part file, so readers that take files in
     name order see it first; the data lines are written by the executors.
     """
-    spark = records.sparkSession
-    head = spark.createDataFrame([(header,)], "line string").coalesce(1)
-    version = new_version(path)
-    head.unionByName(raw_csv_lines(records)).write.text(version)
-    return version
+    head = records.sparkSession.createDataFrame([(header,)], "line string").coalesce(1)
+    replace_output(records.sparkSession, path, head.unionByName(raw_csv_lines(records)).write.text)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of raw sales lines written by `write_raw_csv`, as `line`."""
-    version = latest_version(spark, path)
-    if version is None:
+    """The lines of the records that `write_raw_csv` wrote, as `line`; one whose field holds a line break is one line."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "line string")
-    return spark.read.text(version).withColumnRenamed("value", "line")
+    fields = spark.read.schema(SALES_TEXT_SCHEMA).options(**READ_OPTIONS | {"header": "false"}).csv(path)
+    # The header lies in the first part alone.
+    return raw_csv_lines(fields.where(~F.startswith(F.col("_metadata.file_name"), F.lit("part-00000-"))))
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -134,14 +128,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(version)
 
 
-def write_text_lines(numbered: DataFrame, path: str, header: str = DEFAULT_HEADER) -> str:
+def write_text_lines(numbered: DataFrame, path: str, header: str = DEFAULT_HEADER) -> None:
     """Write numbered (line_no, line) rows as one text dataset: the header line, then lines in order.
 
     The lines are range-partitioned by line_no, so part files follow each
     other in line order behind the header's own first part.
     """
-    spark = numbered.sparkSession
-    head = spark.createDataFrame([(header,)], "line string").coalesce(1)
-    version = new_version(path)
-    head.unionByName(numbered.orderBy("line_no").select("line")).write.text(version)
-    return version
+    head = numbered.sparkSession.createDataFrame([(header,)], "line string").coalesce(1)
+    replace_output(numbered.sparkSession, path, head.unionByName(numbered.orderBy("line_no").select("line")).write.text)

@@ -88,6 +88,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions), F.xxhash64(F.monotonically_increasing_id()))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under a new path in the shared folder and return it read back.
+
+    For a table that is read several times, by results that are lazy too. It stays
+    until the storage's retention rules end it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/salesflow/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, label: str = "staged") -> Iterator[DataFrame]:
     """Write `df` once as Parquet in the shared folder and yield it read back.

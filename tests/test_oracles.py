@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import data_dir, duck
-from salesflow.operators import catalog_sql, cleaning_sql, lenient_sql, reports_sql
+from salesflow.operators import catalog_sql, cleaning_sql, customers_sql, lenient_sql, reports_sql
 from salesflow.plans import jobs
 
 # Queries whose output order is part of their result.
@@ -87,6 +87,15 @@ CASES = {
     "revenue_by_landing_month": cleaning_sql.REVENUE_BY_LANDING_MONTH_SQL,
     "rejected_lines_by_reason": cleaning_sql.REJECTED_LINES_BY_REASON_SQL,
     "payment_method_trend": reports_sql.PAYMENT_METHOD_TREND_SQL,
+    "customer_features": customers_sql.CUSTOMER_FEATURES_SQL,
+    "retention_cohorts": customers_sql.RETENTION_COHORTS_SQL,
+    "products_bought_together": customers_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "current_transactions": customers_sql.CURRENT_TRANSACTIONS_SQL,
+    "fulfilment_rates": customers_sql.FULFILMENT_RATES_SQL,
+    "combine_sales_feeds": customers_sql.COMBINE_SALES_FEEDS_SQL,
+    "withdraw_files": customers_sql.WITHDRAW_FILES_SQL,
+    "catalog_price_history": customers_sql.CATALOG_PRICE_HISTORY_SQL,
+    "publish_report_files": reports_sql.PUBLISH_REPORT_FILES_SQL,
 }
 
 

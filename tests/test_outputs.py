@@ -10,7 +10,6 @@ from salesflow.plans import reporting
 from salesflow.schema import SALES_COLUMNS
 from salesflow.sources import csv_io
 from salesflow.sources.lines import scan_sales_lines
-from salesflow.sources.versions import latest_version
 
 # A made-up transaction used to build small test inputs.
 BASE = ["TXN1", "2024-03-15", "CUST1", "PROD1", "Lamp", "Home", "2", "19.99", "0.1", "UPI", "Austin",
@@ -33,7 +32,9 @@ def test_cleaned_csv_round_trip(spark, scratch_dir):
     csv_io.write_cleaned_csv(cleaned, path)
     back = csv_io.read_cleaned_csv(spark, path)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, cleaned.collect()))
-    part = sorted(glob.glob(f"{latest_version(spark, path)}/*.csv"))[0]
+    plain = spark.read.csv(path, header=True)
+    assert plain.count() == cleaned.count() and plain.columns == cleaned.columns  # one copy, for any reader
+    part = sorted(glob.glob(f"{path}/*.csv"))[0]
     with open(part, encoding="utf-8") as f:
         assert f.readline().strip() == ",".join(SALES_COLUMNS + ["revenue"])
 
@@ -49,13 +50,23 @@ def test_report_csv_keeps_order_and_missing_is_empty(spark, scratch_dir):
     assert missing.count() == 0 and missing.columns == [f.name for f in reporting.REPORT_SCHEMAS["payment"].fields]
 
 
+def test_raw_csv_records_with_line_breaks_are_one_line_each(spark, scratch_dir):
+    records = [tuple(BASE), tuple(BASE[:4] + ['Desk\n"large"\r\n'] + BASE[5:]), tuple(SALES_COLUMNS), ("",) * 14]
+    df = spark.createDataFrame(records, ", ".join(f"{c} string" for c in SALES_COLUMNS))
+    csv_io.write_raw_csv(df, f"{scratch_dir}/raw")
+    lines = sorted(r["line"] for r in csv_io.read_raw_lines(spark, f"{scratch_dir}/raw").collect())
+    desk = ",".join(BASE[:4] + ['"Desk\n""large""\r\n"'] + BASE[5:])
+    assert lines == sorted([",".join(BASE), desk, ",".join(SALES_COLUMNS), "," * 13])
+
+
 def test_raw_csv_lines_read_back_as_records(spark, scratch_dir):
     records = [tuple(BASE), tuple(BASE[:4] + ['Desk, "large"'] + BASE[5:]), tuple(BASE[:8] + [None] + BASE[9:])]
     df = spark.createDataFrame(records, ", ".join(f"{c} string" for c in SALES_COLUMNS))
     path = f"{scratch_dir}/raw"
     csv_io.write_raw_csv(df, path)
+    text = spark.read.text(path).withColumnRenamed("value", "line")
+    assert text.where(F.col("line") == ",".join(SALES_COLUMNS)).count() == 1
     lines = csv_io.read_raw_lines(spark, path).withColumn("src_file", F.lit("raw"))
-    assert lines.first()["line"] == ",".join(SALES_COLUMNS)
     back = lenient.scan_sales_csv(scan_sales_lines(lines))
     expected = df.fillna("")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
