@@ -38,7 +38,7 @@ FOOTER = struct.Struct("<IBI")
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Encode `text`, append `end_id`, write files in order of doc_id and return their manifest.
 
-    Manifest: file_no (files ascend by doc_id), path, n_docs, n_tokens. A null
+    Manifest: file_no (files ascend by doc_id), path, first_id, last_id, n_docs, n_tokens. A null
     text is empty. Rows without a doc_id come first, rows that share one follow
     each other. No documents make no files.
     """
@@ -66,11 +66,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> D
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
             write_frames(out, first, data, lambda: directory(ids, lengths))
         yield pa.RecordBatch.from_pylist([{
-            "file_no": number, "path": f"{folder}/{name}", "n_docs": len(ids), "n_tokens": sum(lengths)}])
+            "file_no": number, "path": f"{folder}/{name}", "first_id": next((i for i in ids if i is not None), None),
+            "last_id": ids[-1], "n_docs": len(ids), "n_tokens": sum(lengths)}])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ranged = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return written(ranged.mapInArrow(write, "file_no long, path string, n_docs long, n_tokens long"), "manifest")
+    return written(ranged.mapInArrow(write, "file_no long, path string, first_id long, last_id long, n_docs long, n_tokens long"), "manifest")
 
 
 def read_tokens(manifest: DataFrame, doc_ids: Iterable[int] | None = None) -> DataFrame:
@@ -81,14 +82,18 @@ def read_tokens(manifest: DataFrame, doc_ids: Iterable[int] | None = None) -> Da
     """
     wanted = None if doc_ids is None else frozenset(doc_ids)
     # One row per file, whatever the number of documents.
-    files = manifest.selectExpr("path", "sum(n_tokens) OVER (ORDER BY file_no) - n_tokens AS before")
+    files = manifest.selectExpr("path", "first_id", "last_id", "sum(n_tokens) OVER (ORDER BY file_no) - n_tokens AS before")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                # Files without a wanted document aren't opened.
+                if wanted is not None and (row["last_id"] is None or not any(row["first_id"] <= i <= row["last_id"] for i in wanted)):
+                    continue
                 yield from read_file(row["path"], row["before"], wanted)
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    # Partitions of a given number stay apart, though their rows are few; the files behind them are large.
+    return files.repartition(max(1, manifest.count()), "path").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def write_frames(out, first: bytes, others: Iterator[bytes], last) -> None:
