@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesflow.functions.dates import sale_day
 from salesflow.functions.numbers import parse_double_sql, round_half_even
 from salesflow.functions.text import pad_id, strip_sql, title_case
-from salesflow.schema import CATALOG_BODY
+from salesflow.schema import CATALOG_BODY, SALES_COLUMNS
 
 CATALOG_COLUMNS = ["product_id", "product_name", "category", "unit_price", "rating", "fetched_at"]
 
@@ -154,3 +155,22 @@ def api_price_check(api_rows: DataFrame, normalized: DataFrame) -> DataFrame:
               .select("product_id", round_half_even("unit_price", 2).alias("_cents")).distinct())
     missing = counted.join(listed, on=["product_id", "_cents"], how="left_anti")
     return missing.select("product_id", "abs_price", "row_count")
+
+
+def compare_sales_with_catalog(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Every sale with the catalogue price that held when its day ended, and how far its own price lies from that.
+
+    Takes cleaned sales and `catalog_price_history`. Both are null before a product's
+    first fetch, where the catalogue gives no price, and for dates that are no real day.
+    Prices are looked up once per product and day, so the part that needs an order
+    has at most one row per calendar day and product on either side.
+    """
+    dated = sales.select(*SALES_COLUMNS, sale_day().alias("day"))
+    ends = history.groupBy("product_id", F.to_date("valid_from").alias("day")).agg(F.max(F.struct("valid_from", "unit_price")).alias("period"))
+    days = dated.where("day IS NOT NULL").select("product_id", "day").distinct()
+    both = ends.withColumn("sold", F.lit(False)).unionByName(days.withColumn("sold", F.lit(True)), allowMissingColumns=True)
+    # A price fetched on the day itself counts, so it comes before the sales of that day.
+    so_far = Window.partitionBy("product_id").orderBy("day", "sold")
+    prices = both.select("product_id", "day", "sold", F.last("period", ignorenulls=True).over(so_far)["unit_price"].alias("catalog_price"))
+    found = dated.join(prices.where("sold").drop("sold"), ["product_id", "day"], "left")
+    return found.select(*SALES_COLUMNS, "catalog_price", (F.col("unit_price") - F.col("catalog_price")).alias("price_difference"))

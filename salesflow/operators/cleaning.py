@@ -29,7 +29,7 @@ from salesflow.schema import (
     REQUIRED_COLUMNS,
     SALES_COLUMNS,
 )
-from salesflow.sources.lines import sales_lines
+from salesflow.sources.lines import sales_lines, without_trailing_cr
 
 _REVENUE = "_revenue"
 
@@ -234,8 +234,6 @@ def cleaning_audit_by_file(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
     output with zeros. Counts are summed per delivery first, so a very large
     file is pre-aggregated on every task before the per-file shuffle.
     """
-    from salesflow.sources.lines import without_trailing_cr
-
     value = without_trailing_cr(F.col("line"))
     lines = txn_lines.select("src_file", "landed_at", value.alias("value"))
     lines = lines.withColumn("_is_line", F.col("value") != F.lit(header))
@@ -276,6 +274,29 @@ def quarantine_rejected_lines(txn_lines: DataFrame, header: str = DEFAULT_HEADER
     return rejected.select(*keep, reason.alias("reason"))
 
 
+def repair_rejected_lines(rejected: DataFrame, places: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Rejected lines with every correction that leaves no choice, typed anew: `valid` tells which are sales now.
+
+    Takes the columns of `quarantine_rejected_lines` and keeps them beside the 14 typed
+    values and revenue. Commas and double quotes that broke up a product name go; a quantity such as
+    2.0 becomes whole; a blank state becomes the only one that `places` has for the city.
+    """
+    keep = ["src_file", "line_no", "landed_at", "line", "reason"]
+    split = rejected.select(*keep, F.split(without_trailing_cr(F.col("line")), ",", -1).alias("parts"))
+    name, after = SALES_COLUMNS.index("product_name"), len(SALES_COLUMNS) - SALES_COLUMNS.index("product_name") - 1
+    text = {c: f"get(parts, {i})" if i < name else f"get(parts, size(parts) - {len(SALES_COLUMNS) - i})" for i, c in enumerate(SALES_COLUMNS)}
+    text["product_name"] = (f"if(size(parts) > {len(SALES_COLUMNS)}, replace(array_join(slice(parts, {name + 1}, size(parts) - {name + after}), ''), '\"', ''), "
+                            f"get(parts, {name}))")
+    whole = split.where(f"size(parts) >= {len(SALES_COLUMNS)}").selectExpr(*keep, *(f"{text[c]} AS {c}" for c in SALES_COLUMNS))
+    broken = split.where(f"size(parts) < {len(SALES_COLUMNS)}").selectExpr(*keep, *(f"'' AS {c}" for c in SALES_COLUMNS))
+    only = places.groupBy(F.col("city").alias("_city")).agg(F.min("state").alias("_state"), F.max("state").alias("_last")).where("_state = _last")
+    city = F.when(F.expr(f"{strip_sql('state')} = ''"), F.expr(strip_sql("city")))
+    placed = whole.unionByName(broken).join(only, city == F.col("_city"), "left")
+    fixed = {"quantity": f"regexp_replace({strip_sql('quantity')}, '^([0-9]+)[.]0+\\\\z', '$1')", "state": "coalesce(_state, state)"}
+    typed = typed_records(placed.withColumn("well_formed", F.lit(True)), {c: fixed.get(c, c) for c in SALES_COLUMNS}, keep)
+    return typed.select(*keep, *SALES_COLUMNS, F.col(_REVENUE).alias("revenue"), is_valid(required, True).alias("valid"))
+
+
 def duplicate_groups(valid: DataFrame) -> DataFrame:
     """Valid records occurring more than once, with their number of copies."""
     return (valid.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -311,7 +332,7 @@ def peek_cleaned_rows(cleaned: DataFrame, n: int = 3) -> DataFrame:
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _first_landings(txn_lines: DataFrame, header: str, required: Sequence[str]) -> DataFrame:
+def first_landings(txn_lines: DataFrame, header: str = DEFAULT_HEADER, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Each distinct valid record with its revenue and the first time any copy of it landed."""
     lines = sales_lines(txn_lines, header, keep=True).select("landed_at", "value")
     parsed = _parse(lines, keep=["landed_at"])
@@ -330,7 +351,7 @@ def late_arrivals(txn_lines: DataFrame, late_days: int = 30, header: str = DEFAU
     date, and the largest lag. The first landing is found in the same
     shuffle that removes duplicates.
     """
-    first = _first_landings(txn_lines, header, required)
+    first = first_landings(txn_lines, header, required)
     day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")))
     lag = F.datediff(F.to_date("first_landed"), F.to_date(day))
     per_record = first.select(F.substring("date", 1, 7).alias("year_month"), lag.alias("lag_days"))
@@ -349,7 +370,7 @@ def revenue_by_landing_month(txn_lines: DataFrame, header: str = DEFAULT_HEADER,
     A record counts in the month its first copy landed, so the months add up
     to the cleaned table's totals and a re-delivered file adds nothing.
     """
-    first = _first_landings(txn_lines, header, required)
+    first = first_landings(txn_lines, header, required)
     agg = first.groupBy(F.date_format("first_landed", "yyyy-MM").alias("landing_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.sum("revenue").cast("double").alias("total_revenue"),

@@ -17,18 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.dates import sale_day
 from salesflow.schema import COMPLETED_STATUSES
 from salesflow.sources.tables import stored
 
-# Real days of the years 1 to 9999 written YYYY-MM-DD or YYYY/MM/DD; null for all else.
-SALE_DAY_SQL = (r"CASE WHEN date RLIKE '^[0-9]{4}([-/])[0-9]{2}\\1[0-9]{2}\\z' AND NOT startswith(date, '0000') "
-                "THEN try_cast(replace(date, '/', '-') AS DATE) END")
-
-
-def sale_day() -> Column:
-    """The calendar day of the `date` text, or null."""
-    return F.expr(SALE_DAY_SQL)
-
 
 def customer_features(cleaned: DataFrame) -> DataFrame:
     """One row per customer: counts, exact revenue, favourite category, mean rating and first and last day.

@@ -1,7 +1,8 @@
 """Independent SQL statements of the customer jobs and of records by origin, for DuckDB over the landed tables."""
 
 from salesflow.operators.catalog_sql import NORMALIZE_CATALOG_SQL
-from salesflow.operators.cleaning_sql import CLEAN_API_SALES_SQL, CLEAN_SALES_SQL, CLEANING_AUDIT_BY_FILE_SQL, PARSED_LINES_SQL
+from salesflow.operators.cleaning_sql import CLEAN_API_SALES_SQL, CLEAN_SALES_SQL, CLEANING_AUDIT_BY_FILE_SQL, PARSED_LINES_SQL, SALES_LINES_SQL, WS_CHARS_SQL
+from salesflow.operators.reports_sql import PUBLISH_REPORT_FILES_SQL
 from salesflow.schema import SALES_COLUMNS
 
 _COLS = ", ".join(SALES_COLUMNS)
@@ -72,3 +73,46 @@ r AS (SELECT *, lag(unit_price) OVER w AS before, row_number() OVER w AS n FROM
 SELECT product_id, fetched_at, lead(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at), unit_price, before
 FROM r WHERE n = 1 OR unit_price IS DISTINCT FROM before
 """
+
+COMPARE_SALES_WITH_CATALOG_SQL = f"""
+WITH h(product_id, valid_from, valid_to, price, before) AS ({CATALOG_PRICE_HISTORY_SQL}),
+s AS (SELECT *, {_DAY} AS day FROM ({CLEAN_API_SALES_SQL}) AS t)
+SELECT {", ".join(f"s.{c}" for c in SALES_COLUMNS)}, price, unit_price - price FROM s LEFT JOIN h
+ON s.product_id = h.product_id AND CAST(valid_from AS DATE) <= day AND (valid_to IS NULL OR CAST(valid_to AS DATE) > day)
+"""
+
+# Rejected lines with their corrections, in place of the landed lines; fields 5, 7, 11 and 12 are product name, quantity, city and state.
+_REPAIRED_LINES_SQL = f"""
+SELECT src_file, line_no, landed_at, line, array_to_string(list_concat(f[1:6],
+  [CASE WHEN regexp_full_match(trim(f[7], {WS_CHARS_SQL}), '[0-9]+[.]0+') THEN split_part(trim(f[7], {WS_CHARS_SQL}), '.', 1) ELSE f[7] END],
+  f[8:11], [CASE WHEN trim(f[12], {WS_CHARS_SQL}) = '' THEN coalesce(placed.state, '') ELSE f[12] END], f[13:]), ',') AS value
+FROM (SELECT *, CASE WHEN len(p) > 14 THEN list_concat(p[1:4], [replace(array_to_string(p[5:len(p) - 9], ''), '"', '')], p[len(p) - 8:]) ELSE p END AS f
+      FROM (SELECT *, string_split(rtrim(line, chr(13)), ',') AS p FROM ({PARSED_LINES_SQL}) AS t WHERE NOT is_valid) AS t WHERE len(p) >= 14) AS t
+LEFT JOIN (SELECT city AS only_city, min(state) AS state FROM places GROUP BY city HAVING count(DISTINCT state) = 1) AS placed
+ON only_city = trim(f[11], {WS_CHARS_SQL})
+"""
+REPAIR_REJECTED_LINES_SQL = f"""
+SELECT {_COLS}, revenue FROM ({PARSED_LINES_SQL.replace(SALES_LINES_SQL, _REPAIRED_LINES_SQL)}) AS t WHERE is_valid
+EXCEPT SELECT {_COLS}, revenue FROM ({CLEAN_SALES_SQL}) AS t
+"""
+
+# Report figures before files that landed in 2025 or later, and now.
+_FIGURES_SQL = f"SELECT * FROM ({PUBLISH_REPORT_FILES_SQL}) AS t WHERE label <> 'Average Order Value ($)' AND measure <> 'avg_transaction_value'"
+_FIGURES_THEN_SQL = _FIGURES_SQL.replace("FROM txn_lines", "FROM (SELECT * FROM txn_lines WHERE landed_at < TIMESTAMP '2025-01-01') AS l")
+CHANGED_REPORT_FIGURES_SQL = f"""
+SELECT file, label, measure, a.value, b.value FROM ({_FIGURES_THEN_SQL}) AS a FULL JOIN ({_FIGURES_SQL}) AS b USING (file, label, measure)
+WHERE a.value IS DISTINCT FROM b.value
+"""
+
+# The year to September 2024 against the three months after it.
+FORECAST_DEMAND_SQL = f"""
+WITH s AS (SELECT product_name AS p, CAST(date_trunc('month', day) AS DATE) AS m, CAST(sum(quantity) AS DOUBLE) AS q
+           FROM {_SALES} AS t WHERE day IS NOT NULL GROUP BY ALL),
+known AS (SELECT p, coalesce(sum(q) FILTER (m >= DATE '2023-10-01' AND m < DATE '2024-10-01'), 0) AS y,
+                 coalesce(sum(q * q) FILTER (m >= DATE '2023-10-01' AND m < DATE '2024-10-01'), 0) AS squares
+          FROM s GROUP BY p HAVING min(m) < DATE '2024-10-01'),
+w AS (SELECT avg(y) / 12 AS mean, var_pop(y / 12) AS between_products, avg(squares - y * y / 12) / 132 AS chance FROM known)
+SELECT p, strftime(c.m, '%Y-%m'), greatest(0, mean + CASE WHEN between_products > 0 THEN greatest(0, 1 - chance / between_products) ELSE 1 END * (y / 12 - mean)),
+       CAST(coalesce(q, 0) AS BIGINT)
+FROM known CROSS JOIN w CROSS JOIN (VALUES (DATE '2024-10-01'), (DATE '2024-11-01'), (DATE '2024-12-01')) AS c(m) LEFT JOIN s USING (p, m)
+"""

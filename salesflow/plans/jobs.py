@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import catalog, cleaning, customers, deliveries, generate, lenient, reports
+from salesflow.operators import catalog, cleaning, customers, deliveries, demand, generate, lenient, reports
 from salesflow.plans import reporting
 from salesflow.schema import SALES_SCHEMA
 from salesflow.sources import csv_io
@@ -552,3 +552,28 @@ def catalog_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods in which each catalogue product had one price."""
     return catalog.catalog_price_history(catalog.normalize_catalog(catalog.scan_product_catalog(
         _payloads(spark, tables_dir), dedupe=False)))
+
+
+def compare_sales_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every API sale with the catalogue price of its day."""
+    return catalog.compare_sales_with_catalog(clean_api_sales(spark, tables_dir), catalog_price_history(spark, tables_dir))
+
+
+# Corrections and later arrivals ------------------------------------------------------------
+
+def repair_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales won back from rejected lines whose defect has only one sensible correction."""
+    return reporting.repair_rejected_lines(spark, _lines(spark, tables_dir), read_table(spark, tables_dir, "places"),
+                                           job_dir(spark, "repair_rejected_lines", tables_dir))
+
+
+def changed_report_figures(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Report figures that files landed since `as_of` have changed."""
+    path = f"{job_dir(spark, 'changed_report_figures', tables_dir)}/cleaned"
+    replace_output(spark, path, cleaning.first_landings(_lines(spark, tables_dir)).write.parquet)
+    return reporting.changed_report_figures(spark.read.parquet(path), as_of)
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str, last_month: str = "2024-09", months: int = 3) -> DataFrame:
+    """How many units of each product will sell in the months after `last_month`, beside what was sold."""
+    return demand.forecast_demand(_cleaned(spark, tables_dir), last_month, months)

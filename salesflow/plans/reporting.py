@@ -4,6 +4,7 @@ reporting run, and incremental cleaning as files land.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -145,6 +146,51 @@ def published_figures(spark: SparkSession, out_dir: str) -> DataFrame:
     return figures
 
 
+def report_figures(cleaned: DataFrame, top_n: int = 10) -> DataFrame:
+    """(file, label, measure, value): every number of the ten reports over `cleaned` but ranks and averages."""
+    figures = None
+    for name, report in run_reports(cleaned, top_n).items():
+        label, *numbers = [f.name for f in REPORT_SCHEMAS[name].fields if f.name not in ("rank", "avg_transaction_value")]
+        measures = ", ".join(f"'{n}', cast({n} AS double)" for n in numbers)
+        part = report.select(F.lit(REPORT_FILES[name]).alias("file"), F.col(label).alias("label"),
+                             F.expr(f"stack({len(numbers)}, {measures}) AS (measure, value)"))
+        figures = part if figures is None else figures.unionByName(part)
+    return figures.where("label IS DISTINCT FROM 'Average Order Value ($)' OR measure <> 'value'")
+
+
+def table_as_of(records: DataFrame, time: dt.datetime) -> DataFrame:
+    """The cleaned table as it stood just before `time`, from records stored with `first_landed`."""
+    return records.where(F.col("first_landed") < F.lit(time).cast("timestamp_ntz")).select(*CLEANED_COLUMNS)
+
+
+def changed_report_figures(records: DataFrame, as_of: dt.datetime, top_n: int = 10) -> DataFrame:
+    """Figures of the ten reports that differ between the table as it stood at `as_of` and now, with both values.
+
+    Takes records stored with `first_landed`. A figure that exists at one of the times only has null for the other.
+    """
+    sides = report_figures(table_as_of(records, as_of), top_n).withColumn("now", F.lit(False)).unionByName(
+        report_figures(records.select(*CLEANED_COLUMNS), top_n).withColumn("now", F.lit(True)))
+    figures = sides.groupBy("file", "label", "measure").agg(
+        F.max(F.when(~F.col("now"), F.col("value"))).alias("value_then"), F.max(F.when(F.col("now"), F.col("value"))).alias("value_now"))
+    return figures.where("value_then IS DISTINCT FROM value_now")
+
+
+def repair_rejected_lines(spark: SparkSession, txn_lines: DataFrame, places: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cleaned table with the sales won back from rejected lines to `out_dir/cleaned`, and return those sales.
+
+    Its column `recovered` tells them apart. Lines that stay rejected go to `out_dir/quarantine`.
+    """
+    with staged(cleaning.repair_rejected_lines(cleaning.quarantine_rejected_lines(txn_lines), places), "repaired") as repaired:
+        replace_output(spark, f"{out_dir}/quarantine", repaired.where("NOT valid").select(
+            "src_file", "line_no", "landed_at", "line", "reason").write.parquet)
+        sales = cleaning.valid_deliveries(txn_lines).select(*CLEANED_COLUMNS, F.lit(False).alias("recovered")).unionByName(
+            repaired.where("valid").select(*CLEANED_COLUMNS, F.lit(True).alias("recovered")))
+        # A record that came undamaged as well is no recovered one.
+        table = sales.groupBy(*SALES_COLUMNS).agg(F.first("revenue").alias("revenue"), F.bool_and("recovered").alias("recovered"))
+        replace_output(spark, f"{out_dir}/cleaned", table.write.parquet)
+    return spark.read.parquet(f"{out_dir}/cleaned").where("recovered").select(*CLEANED_COLUMNS)
+
+
 def run_sales_reporting(spark: SparkSession, raw_lines: Callable[[], DataFrame], out_dir: str) -> DataFrame:
     """Clean raw lines, write the ten reports and the cleaned table, return the summary read back.
 

@@ -95,6 +95,10 @@ CASES = {
     "combine_sales_feeds": customers_sql.COMBINE_SALES_FEEDS_SQL,
     "withdraw_files": customers_sql.WITHDRAW_FILES_SQL,
     "catalog_price_history": customers_sql.CATALOG_PRICE_HISTORY_SQL,
+    "compare_sales_with_catalog": customers_sql.COMPARE_SALES_WITH_CATALOG_SQL,
+    "repair_rejected_lines": customers_sql.REPAIR_REJECTED_LINES_SQL,
+    "changed_report_figures": customers_sql.CHANGED_REPORT_FIGURES_SQL,
+    "forecast_demand": customers_sql.FORECAST_DEMAND_SQL,
     "publish_report_files": reports_sql.PUBLISH_REPORT_FILES_SQL,
 }
 
