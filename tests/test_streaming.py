@@ -31,6 +31,9 @@ def test_cleaned_stream_and_reports_match_batch(spark, scratch_dir):
         landed += [land(spark, landing, i) for i in run]
         lines = sales_stream.read_line_stream(spark, landing, files_per_batch=1)
         sales_stream.start_clean_sales(lines, table, f"{scratch_dir}/ck/clean").awaitTermination()
+        with open(f"{scratch_dir}/ck/clean/offsets/0") as settings:  # all records seen so far stay on disk
+            assert "RocksDBStateStoreProvider" in settings.read()
+        assert spark.conf.get(sales_stream.PROVIDER, None) is None
         cleaned = sales_stream.read_table_stream(spark, table, sales_stream.CLEANED_SCHEMA)
         sales_stream.start_revenue_by_category(cleaned, f"{scratch_dir}/cat", f"{scratch_dir}/ck/cat").awaitTermination()
         for q in sales_stream.start_summary(cleaned, f"{scratch_dir}/sum", f"{scratch_dir}/ck/sum"):
@@ -44,6 +47,16 @@ def test_cleaned_stream_and_reports_match_batch(spark, scratch_dir):
     assert summary == reports.summary_statistics(batch).collect()
 
 
+def test_many_small_files_take_one_batch(spark, scratch_dir):
+    # Made-up lines, ten files of one line each.
+    for i in range(10):
+        spark.createDataFrame([("f.csv", i, "bad,line", dt.datetime(2024, 3, 1))], sales_stream.TXN_LINES_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{scratch_dir}/landing")
+    query = sales_stream.start_quarantine(sales_stream.read_line_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/bad", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [10]
+
+
 def test_catalog_upsert_in_any_arrival_order(spark, scratch_dir):
     def payload(pid, day, price):
         body = json.dumps({"products": [{"id": 1, "title": "Lamp", "category": "home-lighting", "price": price,
