@@ -3,11 +3,11 @@
 Of lines that repeat across the corpus only the first stays. A near copy has the
 same numbers and differs in at most one word of 20; in a line of fewer words
 the change is also at most one code point of 20. Near copies are found by a
-segment-partition join: a line is split into segments of words, at least one more
-than words may differ, so one of them is unchanged. Each distinct line indexes its
-segments under their distance from its start and from its end, where they stay
-whatever words are replaced, and whatever is inserted or left out in one place.
-A line and the first that holds a segment of it are verified with a banded
+segment-partition join: a line has segments of words, one more than words may
+differ, so one of them is unchanged. Half of them count from its start, half from its
+end. Words inserted or left out before a segment move it, so each line is also looked up
+at the places where its segments may have moved. Lines of one or two words are
+split by code points as well. Lines that share a segment are verified with a banded
 bit-parallel edit distance.
 
 A line goes only if a line near it stays: of a chain of lines, each near the
@@ -23,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,10 @@ from salesflow.llm.storage import written
 MIN_CHARS = 20
 # One word, and in shorter lines one code point, of so many may differ, but no more in all than a band of 64 bits shows.
 UNITS_PER_EDIT, MOST_EDITS = 20, 31
-# Words of a segment: lines of n words have n // SEGMENT of them, more than n // UNITS_PER_EDIT. Those with one only are halved.
+# Words of a segment, few enough that a line has room for one more than words may differ. Lines too short for two are halved.
 SEGMENT = 12
+# Lines that a segment's other holders are compared with at first; as many times more in each further round.
+FIRST_HOLDERS, MORE_HOLDERS = 8, 8
 VERIFIED_CELLS = 4_000_000
 # Any odd numbers without a pattern do.
 BASE, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -66,59 +68,99 @@ def lines_of(rows: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(id, check, first, copies, n, keys) of every different line: its first place, its words and its segments' keys.
+    """(id, check, first, copies, n, low, high, keys) of every different line: its first place, words, their marks and its segments' keys.
 
-    Lines with different numbers share no key. Lines under `min_chars` code points and lines of one word have none.
+    Lines with different numbers share no key. Lines under `min_chars` code points have none.
     """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, HASHED_LINES):
                 part = batch.slice(start, HASHED_LINES)
-                n, keys = segment_keys(part.column("line"), min_chars)
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(n), keys], ["id", "check", "place", "n", "keys"])
+                n, low, high, keys = segment_keys(part.column("line"), min_chars)
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(n), pa.array(low), pa.array(high), keys], schema.names)
 
     inputs = lines.select("id", "check", "place", "line")
-    schema = T.StructType([*inputs.schema.fields[:3], T.StructField("n", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])
+    schema = T.StructType([*inputs.schema.fields[:3], *(T.StructField(c, T.LongType()) for c in ("n", "low", "high")),
+                           T.StructField("keys", T.ArrayType(T.LongType()))])
     return inputs.mapInArrow(keyed, schema).groupBy("id", "check").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+        F.min("place").alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n", "low", "high", "keys")))
 
 
-def segment_keys(lines: pa.Array, min_chars: int) -> tuple[np.ndarray, pa.ListArray]:
-    """The number of words of each line and the keys of its segments.
-
-    Each segment counts from the start (i) and from the end (-i) in its class: long lines, or those
-    of so many words. A shorter line near a short one is halved where its own words demand, so the
-    longer looks there too. A key is a polynomial in the hashes of a segment's words, which
-    differences of running sums give for every segment at once.
-    """
-    words = pc.split_pattern(pc.utf8_trim(lines, " "), " ")
+def segment_keys(lines: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+    """The number of words of each line, two sets of 64 marks, of which each word turns over one, and the keys of its segments."""
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lines))
     starts = words.offsets.to_numpy().astype(np.int64)
     n = np.diff(starts)
     different = words.values.dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in different.dictionary.to_pylist()], np.uint64)[different.indices.to_numpy()]
-    powers = np.multiply.accumulate(np.full(len(hashes) + 1, BASE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+
+    mark = np.uint64(1) << (hashes & np.uint64(63))
+    upper = (hashes >> np.uint64(6)) & np.uint64(1) == 1
+    low, high = (np.bitwise_xor.reduceat(np.where(x, mark, np.uint64(0)), starts[:-1]).view(np.int64) for x in (~upper, upper))
 
     numbers = np.zeros(len(lines), np.uint64)
     numbered_lines = np.flatnonzero(pc.match_substring_regex(lines, "[0-9]").to_numpy(zero_copy_only=False))
     digits = pc.utf8_trim(pc.replace_substring_regex(lines.take(pa.array(numbered_lines)), "[^0-9]+", " "), " ")
     numbers[numbered_lines] = [xxhash.xxh3_64_intdigest(d) for d in digits.to_pylist()]
 
-    long, enough = 2 * SEGMENT, pc.utf8_length(lines).to_numpy() >= min_chars
-    line, kind, count = (np.concatenate(x) for x in zip(*(
-        (at, kinds[at], np.where(kinds[at] == long, n[at] // SEGMENT, 1))
-        for kinds in (np.minimum(n, long), np.where(n <= long, n - 1, 0)) for at in [np.flatnonzero(enough & (kinds > 1))])))
-    i = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + 1
-    line, kind = np.repeat(line, count), np.repeat(kind, count)
-    width = kind // 2
-    begin = np.concatenate([starts[line] + (i - 1) * width, starts[line + 1] - i * width])
-    line, kind, width, i = np.tile(line, 2), np.tile(kind, 2), np.tile(width, 2), np.concatenate([i, -i])
-    # Scaled to the same power, equal words have equal keys wherever they stand.
-    keys = (sums[begin + width] - sums[begin]) * powers[len(hashes) - begin]
-    keys = keys * inverse_power(len(hashes)) + numbers[line] + (kind * 4096 * 4096 + i).astype(np.uint64) * MIXER
+    sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    enough = np.flatnonzero(sizes >= min_chars)
+    line, keys = unit_keys(hashes, starts, enough)
+    # Where one word is the whole line or half of it, a changed word leaves no other to find it by.
+    few = enough[n[enough] <= 2]
+    points = np.frombuffer("".join(lines.take(pa.array(few)).to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64) * MIXER
+    few_line, few_keys = unit_keys(points ^ (points >> np.uint64(32)), np.concatenate([[0], np.cumsum(sizes[few])]), np.arange(len(few)))
+    line, keys = np.concatenate([line, few[few_line]]), np.concatenate([keys, few_keys + BASE])
+
+    keys = keys + numbers[line]
     order = np.argsort(line, kind="stable")
     offsets = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(lines)))]).astype(np.int32)
-    return n, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
+    return n, low, high, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
+
+
+def segment_places(edits: int) -> list[tuple[int, int]]:
+    """(segment, offset) of all places to look at in a line that may have so many edits.
+
+    Segments count from 1 at the start and from -1 at the end, and so do offsets. Of `edits` + 1
+    segments there is always an unchanged one, the i-th from its side, with at most i - 1 edits before
+    it on that side, so it has moved by i - 1 at most.
+    """
+    return [(side * i, (i - 1) * SEGMENT + moved if side > 0 else moved - i * SEGMENT)
+            for side, count in ((1, edits // 2 + 1), (-1, (edits + 1) // 2)) for i in range(1, count + 1) for moved in range(1 - i, i)]
+
+
+PLACES = [segment_places(edits) for edits in range(MOST_EDITS + 1)]
+PLACE_COUNTS = np.array([len(x) for x in PLACES])
+PLACE_STARTS = np.cumsum(PLACE_COUNTS) - PLACE_COUNTS
+PLACE_SEGMENTS, PLACE_OFFSETS = np.array([x for places in PLACES for x in places], np.int64).T
+
+
+def unit_keys(hashes: np.ndarray, starts: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of the segments of `lines`, whose units, words or code points, have `hashes` from `starts` on.
+
+    A line too short for two segments is halved, and once more as if it had a unit less, as one near it may.
+    A key is a polynomial in the hashes of a segment, which differences of running sums give for every segment at once.
+    """
+    powers = np.multiply.accumulate(np.full(len(hashes) + 1, BASE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    n = (starts[1:] - starts[:-1])[lines]
+    parts = []
+    for size in (n, n - 1):
+        short = (n <= 2 * SEGMENT) & (size > 1) & (size < 2 * SEGMENT)
+        at, half = lines[short], size[short] // 2
+        parts += [(at, starts[at], half, size[short] * 4096 + 1), (at, starts[at + 1] - half, half, size[short] * 4096 - 1)]
+    long = n >= 2 * SEGMENT
+    # A line near this one may be longer by its edits, and so have more of them.
+    edits = np.minimum(n[long] // (UNITS_PER_EDIT - 1), MOST_EDITS)
+    count = PLACE_COUNTS[edits]
+    place = np.arange(count.sum()) + np.repeat(PLACE_STARTS[edits] - np.cumsum(count) + count, count)
+    at, segment = np.repeat(lines[long], count), PLACE_SEGMENTS[place]
+    parts.append((at, np.where(segment > 0, starts[at], starts[at + 1]) + PLACE_OFFSETS[place],
+                  np.full(len(at), SEGMENT), 2 * SEGMENT * 4096 + segment))
+    line, begin, width, kind = (np.concatenate(x).astype(np.int64) for x in zip(*parts))
+    # Scaled to the same power, equal units have equal keys wherever they stand.
+    keys = (sums[begin + width] - sums[begin]) * powers[len(hashes) - begin]
+    return line, keys * inverse_power(len(hashes)) + kind.astype(np.uint64) * MIXER
 
 
 def inverse_power(n: int) -> np.uint64:
@@ -127,33 +169,48 @@ def inverse_power(n: int) -> np.uint64:
 
 
 def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """(a, b): ids of different lines that are near each other, b holding a segment of both first.
+    """(a, b): ids of different lines that are near each other, b the earlier one.
 
     `distinct` is as `distinct_lines` gives it, `lines` has (id, line), repeats
-    allowed. A line is compared with the first line that holds each of its segments,
-    so a group of near copies takes as many comparisons as it has lines, not
-    one for every two.
+    allowed. Every pair is there, but for those of a line that is sure to go with the
+    lines after it, which decide nothing: a large group of near copies is compared with its
+    first lines only. What is left of a group is compared with more of its lines in
+    each round, until no line has an earlier one that it was not compared with.
     """
-    keys = distinct.select("id", "n", "first.unnamed", "first.doc_id", "first.line_no", F.explode("keys").alias("key"))
+    keys = distinct.select("id", "n", "low", "high", "first", F.explode(F.array_distinct("keys")).alias("key"))
     # Most segments stand in one line only. Counting the bare keys first spares these a second shuffle: the
     # written keys have a known size, by which Spark chooses the join.
     shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "line-segments")
-    held = keys.join(shared, "key")
-    firsts = held.groupBy("key").agg(F.min(F.struct("unnamed", "doc_id", "line_no", "id", "n")).alias("f"))
-    found = held.join(firsts, "key").where(
-        f"id != f.id AND abs(n - f.n) <= greatest(1, greatest(n, f.n) div {UNITS_PER_EDIT})")
-    pairs = written(found.selectExpr("id AS a", "f.id AS b").distinct(), "line-pairs")
-
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-line-ids")
+    held = written(keys.join(shared, "key"), "held-segments")
+    ids = written(held.select("id").distinct(), "near-line-ids")
     texts = written(lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "near-line-texts")
-    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
 
     @F.pandas_udf("boolean")
     def close(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series(are_near(x.tolist(), y.tolist()))
 
-    return sides.where(close("x", "y")).select("a", "b")
+    # An edit takes one word and adds another at most, so it turns over two marks.
+    edits = f"greatest(1, greatest(n, f.n) div {UNITS_PER_EDIT})"
+    links, holders = None, FIRST_HOLDERS
+    while True:
+        place = F.row_number().over(Window.partitionBy("key").orderBy("first", "id"))
+        firsts = written(held.withColumn("nth", place).where(F.col("nth") <= holders).drop("nth"), "first-holders")
+        found = held.join(firsts.select("key", F.struct("first", "id", "n", "low", "high").alias("f")), "key").where(
+            f"struct(first, id) > struct(f.first, f.id) AND abs(n - f.n) <= {edits} AND bit_count(low ^ f.low) + bit_count(high ^ f.high) <= 2 * {edits}")
+        pairs = written(found.selectExpr("id AS later", "f.id AS earlier").distinct(), "line-pairs")
+        sides = pairs.join(texts.select(F.col("id").alias("later"), F.col("line").alias("x")), "later").join(
+            texts.select(F.col("id").alias("earlier"), F.col("line").alias("y")), "earlier")
+        near = written(sides.where(close("x", "y")).select("later", "earlier"), "near-lines")
+        links = near if links is None else links.union(near).distinct()
+
+        beyond = written(held.join(firsts.select("key", "id"), ["key", "id"], "left_anti").select("key", "id"), "later-holders")
+        if beyond.isEmpty():
+            return links.toDF("a", "b")
+        unsettled = beyond.select("id").union(links.select("later")).distinct()
+        stay = links.select(F.col("earlier").alias("id")).distinct().join(unsettled, "id", "left_anti")
+        go = links.join(stay.withColumnRenamed("id", "earlier"), "earlier", "left_semi").select(F.col("later").alias("id")).distinct()
+        held = written(held.join(beyond.select("key").distinct(), "key", "left_semi").join(go, "id", "left_anti"), "held-segments")
+        holders *= MORE_HOLDERS
 
 
 def near_earlier(links: DataFrame) -> DataFrame:
@@ -187,10 +244,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     rows = numbered(docs)
     lines = lines_of(rows)
     distinct = written(distinct_lines(lines, min_chars), "lines")
-    firsts = distinct.select("id", "first")
-    places = (near_lines(distinct, lines).join(firsts.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-              .join(firsts.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b"))
-    late = near_earlier(places.selectExpr("if(first_a < first_b, b, a) AS later", "if(first_a < first_b, a, b) AS earlier"))
+    late = near_earlier(near_lines(distinct, lines).toDF("later", "earlier"))
     fates = distinct.select("id", "check", "first", "copies").join(late.withColumn("late", F.lit(True)), "id", "left")
     fates = fates.where("late OR copies > 1").drop("copies")
     drops = (lines.select("id", "check", "row_id", "place").join(fates, ["id", "check"]).where("late OR place != first")
