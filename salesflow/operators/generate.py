@@ -2,9 +2,10 @@
 
 Rows come from `spark.range`, every random choice is a hash-derived draw
 of (seed, row, purpose), and lookups into the product, place and
-catalogue lists are equi-joins on a dense index, which Spark broadcasts
-when its size estimate allows and shuffles otherwise. The same seed gives
-the same rows however the work is partitioned.
+catalogue lists are equi-joins on a dense index. The numbered lists are
+stored first: their size is then known, so Spark broadcasts short ones
+and does not shuffle the generated rows for each lookup. The same seed
+gives the same rows however the work is partitioned.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.numbers import round_half_even
 from salesflow.operators.indexing import dense_index, pick, uniform
 from salesflow.schema import SALES_COLUMNS, SALES_SCHEMA
+from salesflow.sources.tables import stored
 
 # Payment methods of the sales generator.
 PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "UPI", "Net Banking", "Cash on Delivery"]
@@ -88,10 +90,12 @@ def generate_sales(spark: SparkSession, products: DataFrame, places: DataFrame,
     place uniform; rating 1.0..5.0 in steps of 0.1.
     """
     categories = dense_index(products.select("category").distinct(), ["category"], "c_idx").drop("_group_size")
+    categories = stored(categories, "category-index")
     n_categories = categories.count()
     places_idx = dense_index(places.select("city", "state").distinct(), ["state", "city"], "pl_idx").drop("_group_size")
+    places_idx = stored(places_idx, "place-index")
     n_places = places_idx.count()
-    prods = _indexed_products(products)
+    prods = stored(_indexed_products(products), "product-index")
 
     rows = _row_ids(spark, n)
     key = F.col("i")
@@ -191,13 +195,14 @@ def catalog_to_sales(spark: SparkSession, catalog: DataFrame, places: DataFrame,
     """
     indexed = dense_index(catalog.select("product_id", "product_name", "category", "unit_price", "rating"),
                           ["product_id"], "k_idx").drop("_group_size")
+    indexed = stored(indexed, "catalog-index")
     m = indexed.count()
     if m == 0:
         return spark.createDataFrame([], generated_schema())
-    states = dense_index(places.select("state").distinct(), ["state"], "s_idx").drop("_group_size")
+    states = stored(dense_index(places.select("state").distinct(), ["state"], "s_idx").drop("_group_size"), "state-index")
     n_states = states.count()
     cities = dense_index(places.select("state", "city").distinct(), ["city"], "ct_idx", within=["state"])
-    cities = cities.withColumnRenamed("_group_size", "ct_count")
+    cities = stored(cities.withColumnRenamed("_group_size", "ct_count"), "city-index")
     rows = _row_ids(spark, n)
     key = F.col("i")
     base = rows.select(

@@ -1,7 +1,7 @@
 """Physical plans: pruned scans, one split per line, JVM-only expressions, top-n without a full sort."""
 
 from conftest import data_dir
-from salesflow.operators import cleaning
+from salesflow.operators import cleaning, generate
 from salesflow.plans import jobs
 from salesflow.sources.tables import read_table
 
@@ -40,3 +40,10 @@ def test_command_line_lists_every_job():
     from salesflow.__main__ import job_names
     names = job_names()
     assert "clean_sales" in names and "run_sales_reporting" in names and len(names) >= 60
+
+
+def test_generated_rows_are_not_shuffled_for_lookups(spark):
+    products, places = (read_table(spark, data_dir("sf0.001"), t) for t in ("product_list", "places"))
+    assert "SortMergeJoin" not in plan(generate.generate_sales(spark, products, places, 1000))
+    catalog = products.selectExpr("product_id", "product_name", "category", "cast(list_price AS double) unit_price", "4.5D rating")
+    assert "SortMergeJoin" not in plan(generate.catalog_to_sales(spark, catalog, places, 1000))
