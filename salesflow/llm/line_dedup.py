@@ -7,8 +7,9 @@ segment-partition join: a line has segments of words, one more than words may
 differ, so one of them is unchanged. Half of them count from its start, half from its
 end. Words inserted or left out before a segment move it, so each line is also looked up
 at the places where its segments may have moved. Lines of one or two words are
-split by code points as well. Lines that share a segment are verified with a banded
-bit-parallel edit distance.
+split by code points as well. In long lines, where such places would be many, every
+long enough run of words marks one of its segments by itself. Lines that share a segment
+are verified with a banded bit-parallel edit distance.
 
 A line goes only if a line near it stays: of a chain of lines, each near the
 next, every other one stays.
@@ -16,6 +17,7 @@ next, every other one stays.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +33,15 @@ from salesflow.llm.storage import written
 
 # Shorter lines are near each other by chance; only their exact copies go.
 MIN_CHARS = 20
-# One word, and in shorter lines one code point, of so many may differ, but no more in all than a band of 64 bits shows.
-UNITS_PER_EDIT, MOST_EDITS = 20, 31
+# One word, and in shorter lines one code point, of so many may differ.
+UNITS_PER_EDIT = 20
+# Edits that a band of 64 bits shows.
+BAND_EDITS = 31
 # Words of a segment, few enough that a line has room for one more than words may differ. Lines too short for two are halved.
 SEGMENT = 12
+# From so many words on, near lines share a run of 18 words, which holds 7 segments; the least key of each 7 is kept.
+# Lines up to the second length, which may be near shorter ones, are looked up in both ways.
+LONG, BOTH_WAYS, SEGMENTS_OF_RUN = 180, 200, 7
 # Lines that a segment's other holders are compared with at first; as many times more in each further round.
 FIRST_HOLDERS, MORE_HOLDERS = 8, 8
 VERIFIED_CELLS = 4_000_000
@@ -47,22 +54,25 @@ HASHED_LINES = 2000
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """(row_id, row) of the documents, written once so that every reader sees the same row ids."""
-    return written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "line-rows")
+    """(version, row) of the documents; the version tells rows of one doc_id with different texts apart.
+
+    Rows without doc_id are numbered instead, and written once so that every reader sees the same numbers.
+    """
+    named = docs.where("doc_id IS NOT NULL").select(F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    unnamed = docs.where("doc_id IS NULL").select(F.monotonically_increasing_id().alias("version"), F.struct("*").alias("row"))
+    return named.union(written(unnamed, "unnamed-rows"))
 
 
 def lines_of(rows: DataFrame) -> DataFrame:
-    """(row_id, place, line, id, check) of the lines that are not blank; id and check are independent hashes.
+    """(place, line, id, check) of the lines that are not blank; id and check are independent hashes.
 
     Places sort by doc_id, then by line. Only copies of a document under one
     doc_id share their places; rows without doc_id come last, each on its own.
     """
-    version = F.when(F.col("row.doc_id").isNull(), F.col("row_id")).otherwise(F.xxhash64("row.text"))
-    # The text is hashed before it is split, not once for every line.
-    texts = rows.select("row_id", "row.doc_id", version.alias("version"), F.col("row.text").alias("text"))
-    lines = texts.select("row_id", "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = rows.select("row.doc_id", "version", F.col("row.text").alias("text"))
+    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "line_no")
-    lines = lines.select("row_id", place.alias("place"), "line")
+    lines = lines.select(place.alias("place"), "line")
     return lines.where(F.col("line").rlike(r"(?U)\S")).select(
         "*", F.xxhash64("line").alias("id"), F.xxhash64(F.concat(F.lit("\n"), "line")).alias("check"))
 
@@ -129,7 +139,7 @@ def segment_places(edits: int) -> list[tuple[int, int]]:
             for side, count in ((1, edits // 2 + 1), (-1, (edits + 1) // 2)) for i in range(1, count + 1) for moved in range(1 - i, i)]
 
 
-PLACES = [segment_places(edits) for edits in range(MOST_EDITS + 1)]
+PLACES = [segment_places(edits) for edits in range(BOTH_WAYS // (UNITS_PER_EDIT - 1) + 1)]
 PLACE_COUNTS = np.array([len(x) for x in PLACES])
 PLACE_STARTS = np.cumsum(PLACE_COUNTS) - PLACE_COUNTS
 PLACE_SEGMENTS, PLACE_OFFSETS = np.array([x for places in PLACES for x in places], np.int64).T
@@ -149,9 +159,9 @@ def unit_keys(hashes: np.ndarray, starts: np.ndarray, lines: np.ndarray) -> tupl
         short = (n <= 2 * SEGMENT) & (size > 1) & (size < 2 * SEGMENT)
         at, half = lines[short], size[short] // 2
         parts += [(at, starts[at], half, size[short] * 4096 + 1), (at, starts[at + 1] - half, half, size[short] * 4096 - 1)]
-    long = n >= 2 * SEGMENT
+    long = (n >= 2 * SEGMENT) & (n < BOTH_WAYS)
     # A line near this one may be longer by its edits, and so have more of them.
-    edits = np.minimum(n[long] // (UNITS_PER_EDIT - 1), MOST_EDITS)
+    edits = n[long] // (UNITS_PER_EDIT - 1)
     count = PLACE_COUNTS[edits]
     place = np.arange(count.sum()) + np.repeat(PLACE_STARTS[edits] - np.cumsum(count) + count, count)
     at, segment = np.repeat(lines[long], count), PLACE_SEGMENTS[place]
@@ -159,8 +169,30 @@ def unit_keys(hashes: np.ndarray, starts: np.ndarray, lines: np.ndarray) -> tupl
                   np.full(len(at), SEGMENT), 2 * SEGMENT * 4096 + segment))
     line, begin, width, kind = (np.concatenate(x).astype(np.int64) for x in zip(*parts))
     # Scaled to the same power, equal units have equal keys wherever they stand.
-    keys = (sums[begin + width] - sums[begin]) * powers[len(hashes) - begin]
-    return line, keys * inverse_power(len(hashes)) + kind.astype(np.uint64) * MIXER
+    keys = (sums[begin + width] - sums[begin]) * powers[len(hashes) - begin] * inverse_power(len(hashes))
+    keys += kind.astype(np.uint64) * MIXER
+    longest = lines[n >= LONG]
+    if not len(longest):
+        return line, keys
+    long_line, long_keys = marked_segments((sums[SEGMENT:] - sums[:-SEGMENT]) * powers[:SEGMENT - 1:-1] * inverse_power(len(hashes)), starts, longest)
+    return np.concatenate([line, long_line]), np.concatenate([keys, long_keys])
+
+
+def marked_segments(segments: np.ndarray, starts: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of the segments that have the least mixed key of any SEGMENTS_OF_RUN in a row, given the key of each place's segment."""
+    mixed = segments * MIXER
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * MIXER
+    runs = len(mixed) - SEGMENTS_OF_RUN + 1
+    least = mixed[:runs].copy()
+    for i in range(1, SEGMENTS_OF_RUN):
+        np.minimum(least, mixed[i:i + runs], out=least)
+    count = (starts[1:] - starts[:-1])[lines] - SEGMENT - SEGMENTS_OF_RUN + 2
+    line = np.repeat(lines, count)
+    keys = least[np.arange(len(line)) + np.repeat(starts[lines] - np.cumsum(count) + count, count)]
+    # Runs side by side mostly share their least segment.
+    first = np.ones(len(keys), bool)
+    first[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
+    return line[first], keys[first]
 
 
 def inverse_power(n: int) -> np.uint64:
@@ -177,13 +209,11 @@ def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     first lines only. What is left of a group is compared with more of its lines in
     each round, until no line has an earlier one that it was not compared with.
     """
-    keys = distinct.select("id", "n", "low", "high", "first", F.explode(F.array_distinct("keys")).alias("key"))
-    # Most segments stand in one line only. Counting the bare keys first spares these a second shuffle: the
-    # written keys have a known size, by which Spark chooses the join.
+    keys = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+    # Most segments stand in one line only. Counting the bare keys first leaves few to join with anything else.
     shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "line-segments")
-    held = written(keys.join(shared, "key"), "held-segments")
-    ids = written(held.select("id").distinct(), "near-line-ids")
-    texts = written(lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "near-line-texts")
+    held = written(keys.join(shared, "key"), "segment-holders").join(distinct.select("id", "n", "low", "high", "first"), "id")
+    held = written(held, "held-segments")
 
     @F.pandas_udf("boolean")
     def close(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -192,13 +222,17 @@ def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     # An edit takes one word and adds another at most, so it turns over two marks.
     edits = f"greatest(1, greatest(n, f.n) div {UNITS_PER_EDIT})"
     links, holders = None, FIRST_HOLDERS
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         place = F.row_number().over(Window.partitionBy("key").orderBy("first", "id"))
         firsts = written(held.withColumn("nth", place).where(F.col("nth") <= holders).drop("nth"), "first-holders")
         found = held.join(firsts.select("key", F.struct("first", "id", "n", "low", "high").alias("f")), "key").where(
             f"struct(first, id) > struct(f.first, f.id) AND abs(n - f.n) <= {edits} AND bit_count(low ^ f.low) + bit_count(high ^ f.high) <= 2 * {edits}")
         pairs = written(found.selectExpr("id AS later", "f.id AS earlier").distinct(), "line-pairs")
-        sides = pairs.join(texts.select(F.col("id").alias("later"), F.col("line").alias("x")), "later").join(
+        ids = written(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct(), "near-line-ids")
+        texts = written(lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "near-line-texts")
+        # Pairs are short rows but long work: they are dealt to all cores by number, not by size.
+        sides = pairs.repartition(parts, "later", "earlier").join(texts.select(F.col("id").alias("later"), F.col("line").alias("x")), "later").join(
             texts.select(F.col("id").alias("earlier"), F.col("line").alias("y")), "earlier")
         near = written(sides.where(close("x", "y")).select("later", "earlier"), "near-lines")
         links = near if links is None else links.union(near).distinct()
@@ -239,7 +273,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     become empty; a null text stays null. `n_chars`, where there is one, is
     the new length of a changed text. Rows with equal doc_id and text are one
     document and stay equal; all others lose only lines of their own. Rows
-    without doc_id come after all others.
+    without doc_id come after all others. `docs` is read several times.
     """
     rows = numbered(docs)
     lines = lines_of(rows)
@@ -247,10 +281,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     late = near_earlier(near_lines(distinct, lines).toDF("later", "earlier"))
     fates = distinct.select("id", "check", "first", "copies").join(late.withColumn("late", F.lit(True)), "id", "left")
     fates = fates.where("late OR copies > 1").drop("copies")
-    drops = (lines.select("id", "check", "row_id", "place").join(fates, ["id", "check"]).where("late OR place != first")
-             .groupBy("row_id").agg(F.collect_set("place.line_no").alias("drops")))
+    drops = (lines.select("id", "check", "place").join(fates, ["id", "check"]).where("late OR place != first")
+             .groupBy("place.doc_id", F.col("place.version").alias("of_version")).agg(F.collect_set("place.line_no").alias("drops")))
 
-    found = rows.join(drops, "row_id", "left")
+    found = rows.join(drops, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("version") == F.col("of_version")), "left")
     # array_except hashes what it leaves out, so texts with many repeated lines take no longer.
     kept = F.expr("""transform(array(split(row.text, '\\n')), lines ->
         array_join(transform(array_except(sequence(0, size(lines) - 1), drops), i -> lines[i]), '\\n'))[0]""")
@@ -283,7 +317,7 @@ def as_letters(x: list[str], y: list[str]) -> tuple[str, str]:
 
 def within_share(xs: list[str], ys: list[str]) -> np.ndarray:
     """Whether each x can be turned into its y with the edits that their length allows."""
-    limits = np.array([max(1, min(MOST_EDITS, max(len(x), len(y)) // UNITS_PER_EDIT)) for x, y in zip(xs, ys)], np.int64)
+    limits = np.array([max(1, max(len(x), len(y)) // UNITS_PER_EDIT) for x, y in zip(xs, ys)], np.int64)
     out = np.zeros(len(xs), bool)
     for most in np.unique(limits):
         pairs = np.flatnonzero(limits == most)
@@ -300,13 +334,40 @@ def within_distance(xs: list[str], ys: list[str], most: int) -> np.ndarray:
     while order:
         width = len(xs[order[-1]]) + 2 * most + 2
         now, order = order[-max(1, VERIFIED_CELLS // width):], order[:-max(1, VERIFIED_CELLS // width)]
-        fits = [i for i in now if abs(len(xs[i]) - len(ys[i])) <= most]
-        if fits:
+        fits = [i for i in now if abs(len(xs[i]) - len(ys[i])) <= most and letters_apart(xs[i], ys[i]) <= most]
+        if most > BAND_EDITS:
+            out[fits] = [long_distance(xs[i], ys[i]) <= most for i in fits]
+        elif fits:
             out[fits] = _banded(padded([xs[i] for i in fits], width), padded([ys[i] for i in fits], width),
                                 np.array([len(xs[i]) for i in fits]), np.array([len(ys[i]) for i in fits]), most) <= most
     return out
 
 
+def letters_apart(x: str, y: str) -> int:
+    """The edits needed at least, whatever the order of letters: a quick bound on the edit distance."""
+    in_x, in_y = Counter(x), Counter(y)
+    return max((in_x - in_y).total(), (in_y - in_x).total())
+
+
+def long_distance(x: str, y: str) -> int:
+    """The edit distance of two texts, with one bit of a long integer for each letter of `x`."""
+    if not x:
+        return len(y)
+    places: dict[str, int] = {}
+    for i, letter in enumerate(x):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, last = (1 << len(x)) - 1, 1 << (len(x) - 1)
+    rise, fall, distance = full, 0, len(x)
+    for letter in y:
+        match = places.get(letter, 0)
+        diagonal = (((match & rise) + rise) ^ rise) | match | fall
+        up, down = fall | (full & ~(diagonal | rise)), diagonal & rise
+        distance += bool(up & last) - bool(down & last)
+        up, down = up << 1 | 1, down << 1
+        rise, fall = (down | ~(diagonal | up)) & full, up & diagonal & full
+    return distance
+
+
 def differing(x: str, y: str) -> tuple[str, str]:
     """Two texts without the beginning and the end that they share."""
     for from_start in (True, False):
