@@ -47,6 +47,27 @@ def test_cleaned_stream_and_reports_match_batch(spark, scratch_dir):
     assert summary == reports.summary_statistics(batch).collect()
 
 
+def partitions_of_state(spark, scratch_dir, start):
+    """The partitions of each state that `start` keeps, in a session that shuffles to 200."""
+    cleaned = cleaning.clean_sales(land(spark, f"{scratch_dir}/lines", 0))
+    cleaned.coalesce(1).write.parquet(f"{scratch_dir}/table")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        started = start(sales_stream.read_table_stream(spark, f"{scratch_dir}/table", sales_stream.CLEANED_SCHEMA), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    queries = started if isinstance(started, list) else [started]
+    for q in queries:
+        q.awaitTermination()
+    return [state.numShufflePartitions for q in queries for state in q.recentProgress[0].stateOperators]
+
+
+def test_monthly_revenue_keeps_few_partitions_of_state(spark, scratch_dir):
+    assert partitions_of_state(spark, scratch_dir, sales_stream.start_monthly_revenue) == [24]
+
+
 def test_many_small_files_take_one_batch(spark, scratch_dir):
     # Made-up lines, ten files of one line each.
     for i in range(10):
