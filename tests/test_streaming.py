@@ -72,6 +72,10 @@ def test_revenue_by_category_keeps_few_partitions_of_state(spark, scratch_dir):
     assert partitions_of_state(spark, scratch_dir, sales_stream.start_revenue_by_category) == [24]
 
 
+def test_summary_keeps_few_partitions_of_state(spark, scratch_dir):
+    assert partitions_of_state(spark, scratch_dir, sales_stream.start_summary) == [24, 24, 24]  # totals, products and customers
+
+
 def test_many_small_files_take_one_batch(spark, scratch_dir):
     # Made-up lines, ten files of one line each.
     for i in range(10):
