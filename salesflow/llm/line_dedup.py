@@ -45,6 +45,8 @@ LONG, BOTH_WAYS, SEGMENTS_OF_RUN = 180, 200, 7
 # Lines that a segment's other holders are compared with at first; as many times more in each further round.
 FIRST_HOLDERS, MORE_HOLDERS = 8, 8
 VERIFIED_CELLS = 4_000_000
+# Bits that tell which hashes are wanted: 8 MB, however many there are.
+MARKS = 1 << 26
 # Any odd numbers without a pattern do.
 BASE, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -73,7 +75,8 @@ def lines_of(rows: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "line_no")
     lines = lines.select(place.alias("place"), "line")
-    return lines.where(F.col("line").rlike(r"(?U)\S")).select(
+    # Most lines begin with a printable character, which spares the slower pattern.
+    return lines.where(F.expr("left(line, 1) BETWEEN '!' AND '~'") | F.col("line").rlike(r"(?U)\S")).select(
         "*", F.xxhash64("line").alias("id"), F.xxhash64(F.concat(F.lit("\n"), "line")).alias("check"))
 
 
@@ -102,7 +105,7 @@ def segment_keys(lines: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarra
     starts = words.offsets.to_numpy().astype(np.int64)
     n = np.diff(starts)
     different = words.values.dictionary_encode()
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in different.dictionary.to_pylist()], np.uint64)[different.indices.to_numpy()]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different.dictionary.to_numpy(zero_copy_only=False)), np.uint64)[different.indices.to_numpy()]
 
     mark = np.uint64(1) << (hashes & np.uint64(63))
     upper = (hashes >> np.uint64(6)) & np.uint64(1) == 1
@@ -212,8 +215,9 @@ def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     keys = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
     # Most segments stand in one line only. Counting the bare keys first leaves few to join with anything else.
     shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "line-segments")
-    held = written(keys.join(shared, "key"), "segment-holders").join(distinct.select("id", "n", "low", "high", "first"), "id")
+    held = written(likely(keys, "key", shared).join(shared, "key"), "segment-holders").join(distinct.select("id", "n", "low", "high", "first"), "id")
     held = written(held, "held-segments")
+    texts = written(likely(lines.select("id", "line"), "id", held).groupBy("id").agg(F.min("line").alias("line")), "held-lines")
 
     @F.pandas_udf("boolean")
     def close(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -229,8 +233,6 @@ def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         found = held.join(firsts.select("key", F.struct("first", "id", "n", "low", "high").alias("f")), "key").where(
             f"struct(first, id) > struct(f.first, f.id) AND abs(n - f.n) <= {edits} AND bit_count(low ^ f.low) + bit_count(high ^ f.high) <= 2 * {edits}")
         pairs = written(found.selectExpr("id AS later", "f.id AS earlier").distinct(), "line-pairs")
-        ids = written(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct(), "near-line-ids")
-        texts = written(lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "near-line-texts")
         # Pairs are short rows but long work: they are dealt to all cores by number, not by size.
         sides = pairs.repartition(parts, "later", "earlier").join(texts.select(F.col("id").alias("later"), F.col("line").alias("x")), "later").join(
             texts.select(F.col("id").alias("earlier"), F.col("line").alias("y")), "earlier")
@@ -247,6 +249,17 @@ def near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         holders *= MORE_HOLDERS
 
 
+def likely(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of `table` whose `column`, a hash, is in `wanted`, and a few others.
+
+    Each wanted hash sets one of MARKS bits. They are small enough to send to every task, so
+    most other rows are gone before an exact join shuffles the table.
+    """
+    word, bit = f"({column} & {MARKS - 1}) div 64", f"cast({column} & 63 AS int)"
+    marks = wanted.selectExpr(f"{word} AS word", f"shiftleft(1L, {bit}) AS mark").groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    return table.withColumn("word", F.expr(word)).join(F.broadcast(marks), "word").where(f"getbit(marks, {bit}) = 1").select(table.columns)
+
+
 def near_earlier(links: DataFrame) -> DataFrame:
     """The ids that go, given `links(later, earlier)` between lines near each other.
 
