@@ -79,12 +79,12 @@ def test_empty_input(spark, cleaned):
     assert reports.sales_profile(empty).collect()[0]["max_revenue"] is None
 
 
-def test_report_bundle_sizes(spark, cleaned):
-    sizes = rows(reporting.report_sizes(spark, cleaned))
+def test_report_bundle_sizes(spark, cleaned, scratch_dir):
+    sizes = rows(reporting.report_sizes(spark, cleaned, f"{scratch_dir}/reports"))
     assert sizes == [("summary", 6), ("by_category", 3), ("top_products", 3), ("top_customers", 3),
                      ("by_city", 3), ("by_state", 3), ("payment", 3), ("order_status", 4), ("monthly", 3),
                      ("qty_by_product", 3)]
-    panels = dict(rows(reporting.panel_sizes(spark, cleaned)))
+    panels = dict(rows(reporting.panel_sizes(spark, cleaned, f"{scratch_dir}/panels")))
     assert panels == {"metrics": 6, "by_category": 3, "order_status": 4, "monthly": 3, "payment_share": 3,
                       "top_products": 3, "top_states": 3}
 
