@@ -4,8 +4,8 @@ import math
 import random
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from salesflow.functions.numbers import money, parse_double, parse_long, round_half_even
-from salesflow.functions.text import WHITESPACE, strip, title_case
+from salesflow.functions.numbers import money, parse_double, parse_double_sql, parse_long, parse_long_sql, round_half_even
+from salesflow.functions.text import WHITESPACE, strip, strip_sql, title_case
 
 
 def _py_float(s):
@@ -30,6 +30,7 @@ TEXTS = [
     "1.5d", "1f", "0x1p3", "nan", "NaN", "-nan", "inf", "-Infinity", "infinity", "+inf", "abc", "",
     "1e999", "-1e-400", "9223372036854775807", "9223372036854775808", "-9223372036854775808",
     "1.2.3", "--1", "+-1", "e5", ".", "+", "1e", "1_0.5_0", "12345678.9", "0.1", "0.10",
+    "0X1P3", "0x10", "1.5D", "1D5", "/5", ",5", "5/", "5\x01", "\x015", "1 2", "+.5", "-5.", "1e5.", "5.e1", "+", "-", "1-2", "3.-",
 ]
 
 
@@ -80,3 +81,24 @@ def test_money_is_exact_for_large_amounts(spark):
     amounts += [draw.uniform(-1, 1) * 10 ** draw.randint(0, 15) for _ in range(2000)]
     got = [r[0] for r in spark.createDataFrame([(a,) for a in amounts], "x double").select(money("x")).collect()]
     assert got == [Decimal(a).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for a in amounts]
+
+
+def test_plain_fields_are_checked_by_comparing_bytes():
+    # Mapping characters and taking their codes cost more than all the rest of parsing a line.
+    for sql in (strip_sql("x"), parse_double_sql("x"), parse_long_sql("x")):
+        assert "translate(" not in sql and "ascii(" not in sql
+
+
+def test_strip_decides_by_both_ends(spark):
+    inner = ["", "!", "~", "a", "é", "\x7f", "\x01", "日本", "a b", "~~", "\U0001f600"]
+    texts = [a + t + b for t in inner for a in ("", " ", "\t", "\u3000") for b in ("", " ", "\x1c", "\xa0")]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip("t").alias("s")).collect()
+    assert [r["s"] for r in rows] == [r["t"].strip() for r in rows]
+
+
+def test_money_next_to_half_cents(spark):
+    draw = random.Random(9)
+    halves = [(draw.randint(-10 ** 11, 10 ** 11) + 0.5) / 100 for _ in range(2000)] + [draw.randint(0, 10 ** 5) / 200 for _ in range(500)]
+    amounts = [b for a in halves for b in (a, math.nextafter(a, math.inf), math.nextafter(a, -math.inf), a + 1e-6, a - 1e-6)]
+    got = [r[0] for r in spark.createDataFrame([(a,) for a in amounts], "x double").select(money("x")).collect()]
+    assert got == [Decimal(a).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for a in amounts]
