@@ -47,6 +47,28 @@ def test_cleaned_stream_and_reports_match_batch(spark, scratch_dir):
     assert summary == reports.summary_statistics(batch).collect()
 
 
+def test_cleaning_remembers_short_keys(spark, scratch_dir):
+    land(spark, f"{scratch_dir}/lines", 0)
+    lines = sales_stream.read_line_stream(spark, f"{scratch_dir}/lines")
+    sales_stream.start_clean_sales(lines, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    keys = spark.read.format("statestore").load(f"{scratch_dir}/ck").select("key.*")
+    assert {c for c, kind in keys.dtypes if kind == "string"} == set()  # the texts are kept as one digest
+    assert [len(r["_texts"]) for r in keys.collect()] == [32, 32]
+
+
+def test_records_that_differ_in_one_field_all_stay(spark, scratch_dir):
+    # Made-up sales: the first one twice, then with one field changed at a time.
+    first = BASE.format(i=1, date="2024-01-05", c=1, cat="Home").split(",")
+    other = ["T2", "2024-01-06", "C2", "P2", "Lam", "Homes", "3", "19.98", "0.2", "Cash", "Aust", "Texa", "Ship", "4.4"]
+    lines = [first, first] + [first[:i] + [x] + first[i + 1:] for i, x in enumerate(other)] + [first[:13] + [""]]
+    rows = [("f.csv", n, ",".join(line), dt.datetime(2024, 3, 1)) for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, sales_stream.TXN_LINES_SCHEMA).write.parquet(f"{scratch_dir}/lines")
+    stream = sales_stream.read_line_stream(spark, f"{scratch_dir}/lines")
+    sales_stream.start_clean_sales(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    assert sales_stream.read_cleaned_table(spark, f"{scratch_dir}/out").distinct().count() == 16
+    assert sales_stream.read_cleaned_table(spark, f"{scratch_dir}/out").count() == 16
+
+
 def partitions_of_state(spark, scratch_dir, start):
     """The partitions of each state that `start` keeps, in a session that shuffles to 200."""
     cleaned = cleaning.clean_sales(land(spark, f"{scratch_dir}/lines", 0))
